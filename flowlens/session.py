@@ -38,14 +38,7 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the cluster's shared folder.
-
-    The shared folder is the one the cluster names in ``spark.checkpoint.dir``.
-    Only a local-mode session without that setting gets a folder of its own,
-    as in tests; a cluster session without it is a configuration error, since
-    a machine-local folder would not survive the loss of an executor.
-    """
+def _base_dir(spark: SparkSession) -> str:
     base = _checkpoint_dir(spark)
     if not base:
         master = spark.sparkContext.master
@@ -55,4 +48,23 @@ def shared_dir(spark: SparkSession, name: str) -> str:
             )
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-"))
         base = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder; return that folder."""
+    return _base_dir(spark)
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name`` under the cluster's shared folder.
+
+    The shared folder is the one the cluster names in ``spark.checkpoint.dir``.
+    Only a local-mode session without that setting gets a folder of its own,
+    as in tests; a cluster session without it is a configuration error, since
+    a machine-local folder would not survive the loss of an executor.
+    """
+    base = _base_dir(spark)
     return f"{base.rstrip('/')}/flowlens/{name}-{uuid.uuid4().hex[:12]}"
