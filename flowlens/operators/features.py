@@ -44,24 +44,28 @@ def _window(time_col: str, seconds: int) -> Column:
     return F.window(F.col(time_col), f"{int(seconds)} seconds").alias("window")
 
 
-def flow_features(flows: DataFrame, time_col: str, seconds: int) -> DataFrame:
+def flow_features(flows: DataFrame, time_col: str, seconds: int, extra: list[Column] | None = None) -> DataFrame:
     """Twelve features per tumbling window of ``seconds``, subscriberId and dstIP.
 
     ``flows`` needs subscriberId, dstIP, srcIP, srcPort, txBytes, rxBytes,
     duration and the event time column. Windows are half-open and aligned to
     the epoch. NULL srcIP and srcPort count as one distinct value; NULL byte
     counts and durations are ignored by Min, Max and Avg. NULL dstIP is a group
-    of its own.
+    of its own. ``extra`` adds named aggregates after the twelve features.
     """
+    extra = extra or []
     agg = flows.groupBy(_window(time_col, seconds), "subscriberId", "dstIP").agg(
         distinct_with_null("srcIP").alias("UniqueIPs"),
         distinct_with_null("srcPort").alias("UniquePorts"),
         *_measures("NumRecords"),
+        *extra,
     )
+    names = [c for c in agg.columns if c not in ["window"] + FEATURE_COLUMNS]
     return agg.select(
         F.col("window.start").alias("windowStart"),
         F.col("window.end").alias("windowEnd"),
         *FEATURE_COLUMNS[2:],
+        *names,
     )
 
 

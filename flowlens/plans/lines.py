@@ -17,7 +17,7 @@ from flowlens.functions.times import EVENT_TIME_OUT, seconds_between
 from flowlens.operators.features import flow_features
 from flowlens.operators.flows import parse_lines, processing_time, rejected, valid
 from flowlens.schemas import FEATURES
-from flowlens.session import shared_dir
+from flowlens.session import job, shared_dir
 from flowlens.sources.tables import read_table
 
 LINE_FIELDS = [
@@ -53,11 +53,13 @@ def line_features(lines: DataFrame, seconds: int = 120) -> DataFrame:
     return flow_features(flows, "endTime", seconds)
 
 
+@job
 def parse_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Valid landed lines as typed flow events."""
     return typed_lines(read_lines_table(spark, root))
 
 
+@job
 def line_dead_letters_job(spark: SparkSession, root: str) -> DataFrame:
     """Invalid landed lines, split into bad JSON and bad rows."""
     return line_dead_letters(read_lines_table(spark, root))
@@ -92,6 +94,7 @@ def write_line_dead_letters(dead: DataFrame, out: str) -> None:
         dead.unpersist()
 
 
+@job
 def text_backfill_job(
     spark: SparkSession,
     root: str,

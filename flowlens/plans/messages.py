@@ -24,6 +24,7 @@ from flowlens.operators.flows import (
 )
 from flowlens.plans.layout import insert_day_partitioned
 from flowlens.schemas import EVENT_KEYS, RAW_LOG_COLUMNS
+from flowlens.session import job
 from flowlens.sources.tables import read_table
 
 ENVELOPE_COLUMNS = ("message_id", "publish_time", "data")
@@ -69,21 +70,25 @@ def message_features(messages: DataFrame, seconds: int) -> DataFrame:
 # ---- jobs over a dataset folder ------------------------------------------------
 
 
+@job
 def parse_messages_job(spark: SparkSession, root: str) -> DataFrame:
     """Valid message events: message_id, the 12 fields exactly as sent, publishTime."""
     return valid_events(read_messages_table(spark, root))
 
 
+@job
 def message_dead_letters_job(spark: SparkSession, root: str) -> DataFrame:
     """Invalid message payloads, unchanged, with the stage that rejected them."""
     return dead_letters(read_messages_table(spark, root))
 
 
+@job
 def flow_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Valid message events as wide flow rows with typed times and duration."""
     return flow_rows(read_messages_table(spark, root))
 
 
+@job
 def message_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """One envelope per message id; payloads are not parsed."""
     msgs = read_table(spark, root, "flow_messages").select(
@@ -92,11 +97,13 @@ def message_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return dedup_messages(msgs)
 
 
+@job
 def features_60s_job(spark: SparkSession, root: str) -> DataFrame:
     """Twelve features per 60 s window, subscriber and destination, on publish time."""
     return message_features(read_messages_table(spark, root), 60)
 
 
+@job
 def features_120s_job(spark: SparkSession, root: str) -> DataFrame:
     """The same features over the stream job's 120 s windows, in batch."""
     return message_features(read_messages_table(spark, root), 120)
@@ -127,6 +134,7 @@ def append_raw_log(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+@job
 def raw_log_load_job(spark: SparkSession, root: str, table: str, now: datetime | None = None) -> DataFrame:
     """Append each valid message event, shaped as a raw log row, to ``table``.
 
@@ -139,6 +147,7 @@ def raw_log_load_job(spark: SparkSession, root: str, table: str, now: datetime |
     return spark.table(table).where(F.col("ProcessingTime") == F.lit(stamp)).select(*RAW_LOG_COLUMNS)
 
 
+@job
 def dead_letter_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Rejected messages per publish hour and stage, beside all messages of that hour."""
     parsed = parse_messages(read_messages_table(spark, root)).select(
@@ -167,18 +176,108 @@ def stage_counts(parsed: DataFrame, key: str | None) -> DataFrame:
     """Input, distinct, valid and rejected counts of parsed records, as one row.
 
     With a ``key``, copies sharing it count once: rows are first grouped by
-    key (a balanced shuffle, keys being near-unique), then summed.
+    key (a balanced shuffle, keys being near-unique), then summed. The stage
+    is carried as a small integer so both aggregates stay hash-based.
     """
+    code = F.when(F.col("stage").isNull(), 0).when(F.col("stage") == "json", 1).otherwise(2)
     if key:
-        per_key = parsed.groupBy(key).agg(
-            F.count(F.lit(1)).alias("copies"), F.first("stage").alias("stage")
-        )
+        per_key = parsed.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), F.max(code).alias("code"))
     else:
-        per_key = parsed.select(F.lit(1).cast("long").alias("copies"), "stage")
+        per_key = parsed.select(F.lit(1).cast("long").alias("copies"), code.alias("code"))
     return per_key.agg(
         F.sum("copies").cast("long").alias("input_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count(F.when(F.col("stage").isNull(), 1)).alias("valid_rows"),
-        F.count(F.when(F.col("stage") == "json", 1)).alias("json_rows"),
-        F.count(F.when(F.col("stage") == "row", 1)).alias("row_rows"),
+        F.count(F.when(F.col("code") == 0, 1)).alias("valid_rows"),
+        F.count(F.when(F.col("code") == 1, 1)).alias("json_rows"),
+        F.count(F.when(F.col("code") == 2, 1)).alias("row_rows"),
+    )
+
+
+@job
+def validation_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Input, distinct, valid and rejected counts per source: messages and landed lines."""
+    from flowlens.operators.flows import parse_lines
+
+    msgs = parse_messages(read_messages_table(spark, root)).select("message_id", "stage")
+    lines = parse_lines(read_table(spark, root, "flow_lines").select("line")).select("stage")
+    m = stage_counts(msgs, "message_id").select(F.lit("messages").alias("source"), "*")
+    ln = stage_counts(lines, None).select(F.lit("lines").alias("source"), "*")
+    return m.unionByName(ln)
+
+
+# ---- message archive and the Avro backfill -------------------------------------
+
+
+def archive_messages(messages: DataFrame, out: str) -> None:
+    """Write envelopes ``(message_id, data, publish_time)`` as Avro files under
+    one folder per UTC publish hour, each message id once.
+
+    Reruns replace only the hours they write (dynamic partition overwrite).
+    """
+    from flowlens.sources.tables import AVRO_FORMAT
+
+    rows = dedup_messages(messages.select("message_id", "data", "publish_time")).withColumn(
+        "publish_hour", F.date_format("publish_time", "yyyy-MM-dd'T'HH")
+    )
+    (
+        rows.repartition("publish_hour")
+        .write.format(AVRO_FORMAT)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("publish_hour")
+        .save(out)
+    )
+
+
+@job
+def message_archive_write_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Archive message envelopes as Avro by publish hour; return the archive read
+    back by file pattern."""
+    from flowlens.sources.tables import read_avro_archive
+    from flowlens.session import shared_dir
+
+    out = out or shared_dir(spark, "message_archive")
+    archive_messages(read_table(spark, root, "flow_messages"), out)
+    return read_avro_archive(spark, f"{out}/*/*.avro").select("message_id", "data", "publish_time")
+
+
+def write_dead_letters(dead: DataFrame, out: str) -> None:
+    """Rejected payloads as Parquet under ``out``, one folder per stage."""
+    dead.write.mode("overwrite").partitionBy("stage").parquet(out)
+
+
+@job
+def avro_backfill_job(
+    spark: SparkSession, root: str, out: str | None = None, now: datetime | None = None, seconds: int = 60
+) -> DataFrame:
+    """Backfill 60 s features from an Avro archive of envelopes.
+
+    Archives ``flow_messages`` as Avro, reads the archive back by file
+    pattern, writes features as JSON lines with one folder per windowStart
+    (ProcessingTime stamped after aggregation) and the rejected payloads under
+    ``badletters/`` by stage. Returns the features read back.
+    """
+    from pyspark.sql import types as T
+
+    from flowlens.operators.flows import processing_time
+    from flowlens.schemas import FEATURES
+    from flowlens.session import shared_dir
+    from flowlens.sources.tables import read_avro_archive
+
+    out = out or shared_dir(spark, "avro_backfill")
+    archive_messages(read_table(spark, root, "flow_messages"), f"{out}/archive")
+    envelopes = read_avro_archive(spark, f"{out}/archive/*/*.avro")
+    features = message_features(envelopes, seconds).withColumn("ProcessingTime", processing_time(now))
+    keyed = features.withColumn("window", F.date_format("windowStart", "yyyyMMdd'T'HHmmss"))
+    (
+        keyed.repartition("window")
+        .write.mode("overwrite")
+        .option("ignoreNullFields", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .partitionBy("window")
+        .json(f"{out}/aggregate")
     )
+    write_dead_letters(dead_letters(envelopes), f"{out}/badletters")
+    schema = T.StructType(FEATURES.fields + [T.StructField("ProcessingTime", T.TimestampType())])
+    back = spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(f"{out}/aggregate")
+    return back.select(*[f.name for f in schema.fields])

@@ -11,7 +11,7 @@ from flowlens.operators import scoring
 from flowlens.operators.vae import decode, encode, load_model, model_versions, score
 from flowlens.plans.layout import write_day_partitioned
 from flowlens.schemas import MODEL_INPUTS, OUTLIER_COLUMNS
-from flowlens.session import shared_dir
+from flowlens.session import job, shared_dir
 from flowlens.sources.tables import read_table
 
 KEYS = ["windowStart", "subscriberId", "dstIP"]
@@ -33,16 +33,19 @@ def model_inputs(features: DataFrame) -> DataFrame:
     )
 
 
+@job
 def model_inputs_job(spark: SparkSession, root: str) -> DataFrame:
     return model_inputs(read_window_features(spark, root))
 
 
+@job
 def vae_encode_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Latent mean and log variance of each feature row under a saved version."""
     model = load_model(read_weights(spark, root), version)
     return encode(read_window_features(spark, root), model).select(*KEYS, "mean", "log_var")
 
 
+@job
 def vae_reconstruct_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Reconstruction of each row's nine inputs from its latent mean."""
     model = load_model(read_weights(spark, root), version)
@@ -55,16 +58,19 @@ def scored_features(spark: SparkSession, root: str, version: int = DEFAULT_VERSI
     return score(read_window_features(spark, root), model)
 
 
+@job
 def vae_score_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Reconstruction error plus KL divergence per feature row."""
     return scored_features(spark, root, version).select(*KEYS, "injected", "mse", "kl", "score")
 
 
+@job
 def fit_threshold_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """mean + 3 sample standard deviations of the row scores."""
     return scoring.threshold_stats(scored_features(spark, root, version))
 
 
+@job
 def fit_threshold_literal_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """The literal rule: mean + 3 x mean."""
     return scoring.threshold_stats(scored_features(spark, root, version), spread="mean")
@@ -84,26 +90,32 @@ def flagged_features(spark: SparkSession, root: str, version: int = DEFAULT_VERS
     return scoring.flag(scored, t.threshold)
 
 
+@job
 def flag_rows_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     return flagged_features(spark, root, version).select(*KEYS, "score", "flag")
 
 
+@job
 def flag_quality_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     return scoring.confusion(flagged_features(spark, root, version))
 
 
+@job
 def window_loss_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     return scoring.window_loss(scored_features(spark, root, version))
 
 
+@job
 def subscriber_anomaly_summary_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     return scoring.subscriber_summary(flagged_features(spark, root, version))
 
 
+@job
 def window_anomaly_counts_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     return scoring.window_counts(flagged_features(spark, root, version))
 
 
+@job
 def model_version_compare_job(spark: SparkSession, root: str) -> DataFrame:
     """Score, threshold and flag counts of every saved version on the same rows.
 
@@ -173,6 +185,7 @@ def write_outliers(flagged: DataFrame, out: str) -> DataFrame:
     return flagged.sparkSession.read.parquet(f"{out}/anomalies").select(*OUTLIER_COLUMNS)
 
 
+@job
 def outlier_table_load_job(
     spark: SparkSession, root: str, version: int = DEFAULT_VERSION, out: str | None = None
 ) -> DataFrame:

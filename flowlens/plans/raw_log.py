@@ -17,7 +17,7 @@ from flowlens.operators.features import approx_unique_sources, flow_features, su
 from flowlens.plans.layout import create_day_table, insert_day_partitioned, write_day_partitioned
 from flowlens.plans.messages import raw_log_rows, read_messages_table
 from flowlens.schemas import EVENT_KEYS, PROTOCOLS, RAW_LOG, RAW_LOG_COLUMNS
-from flowlens.session import ensure_checkpoint_dir, shared_dir
+from flowlens.session import ensure_checkpoint_dir, job, shared_dir
 from flowlens.sources.tables import read_table
 
 IDENTITY_COLUMNS = [c for c in RAW_LOG_COLUMNS if c != "ProcessingTime"]
@@ -27,21 +27,25 @@ def read_raw_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flow_log")
 
 
+@job
 def raw_log_features_job(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
     """60 s features from the raw log, windowed on publishTime, stored duration."""
     return flow_features(read_raw_log(spark, root), "publishTime", seconds)
 
 
+@job
 def raw_log_features_by_end_time_job(spark: SparkSession, root: str, seconds: int = 120) -> DataFrame:
     """120 s features from the raw log with the flow's endTime as event time."""
     return flow_features(read_raw_log(spark, root), "endTime", seconds)
 
 
+@job
 def subscriber_features_job(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
     """Per-subscriber 60 s statistics across destinations, on publishTime."""
     return subscriber_features(read_raw_log(spark, root), "publishTime", seconds)
 
 
+@job
 def approx_unique_sources_job(spark: SparkSession, root: str, seconds: int = 60, rsd: float = 0.01) -> DataFrame:
     """Sketch-based distinct sources per 60 s window, subscriber and destination."""
     return approx_unique_sources(read_raw_log(spark, root), "publishTime", seconds, rsd)
@@ -62,6 +66,7 @@ def late_arrivals(raw: DataFrame, lateness_seconds: float = 120.0) -> DataFrame:
     )
 
 
+@job
 def late_arrival_report_job(spark: SparkSession, root: str, lateness_seconds: float = 120.0) -> DataFrame:
     return late_arrivals(read_raw_log(spark, root), lateness_seconds)
 
@@ -74,6 +79,7 @@ def dedup_raw_log(raw: DataFrame) -> DataFrame:
     )
 
 
+@job
 def raw_log_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return dedup_raw_log(read_raw_log(spark, root))
 
@@ -112,6 +118,7 @@ def raw_log_quarantine(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", raw_log_reason())
 
 
+@job
 def raw_log_quarantine_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split the raw log: quarantined rows apart, clean rows to a day-partitioned table.
 
@@ -130,22 +137,35 @@ def raw_log_quarantine_job(spark: SparkSession, root: str, out: str | None = Non
     )
 
 
-def encode_events(raw: DataFrame) -> DataFrame:
-    """Encode rows as UTF-8 JSON event payloads the strict parsers accept back.
-
-    All 12 keys are written, NULL as JSON null; numbers stay JSON integers and
-    times become ``yyyy-MM-ddTHH:mm:ss.ffffff`` text.
-    """
+def payload_column() -> Column:
+    """UTF-8 JSON event payload of a raw row: all 12 keys, NULL as JSON null,
+    numbers as JSON integers, times as ``yyyy-MM-ddTHH:mm:ss.ffffff`` text."""
     values = []
     for key in EVENT_KEYS:
         if key in ("startTime", "endTime"):
             values.append(F.date_format(F.col(key), EVENT_TIME_OUT).alias(key))
         else:
             values.append(F.col(key))
-    payload = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-    return raw.select("subscriberId", F.encode(payload, "UTF-8").alias("payload"))
+    return F.encode(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), "UTF-8")
+
+
+def encode_events(raw: DataFrame) -> DataFrame:
+    """Encode rows as event payloads the strict parsers accept back unchanged."""
+    return raw.select("subscriberId", payload_column().alias("payload"))
+
+
+def encode_events_with_time(raw: DataFrame) -> DataFrame:
+    """Message envelopes of raw rows: a fresh message id, publish_time =
+    publishTime, the subscriber as ordering key and the encoded payload."""
+    return raw.select(
+        F.expr("uuid()").alias("message_id"),
+        F.col("publishTime").alias("publish_time"),
+        F.col("subscriberId").alias("ordering_key"),
+        payload_column().alias("data"),
+    )
 
 
+@job
 def encode_events_job(spark: SparkSession, root: str) -> DataFrame:
     return encode_events(read_raw_log(spark, root))
 
@@ -165,6 +185,7 @@ def inject_anomalies(raw: DataFrame, condition: Column, factor: int = 20) -> Dat
     )
 
 
+@job
 def inject_anomalies_job(spark: SparkSession, root: str, factor: int = 20) -> DataFrame:
     """Label the raw flows of subscribers that have an anomalous traffic session.
 
@@ -185,6 +206,7 @@ def inject_anomalies_job(spark: SparkSession, root: str, factor: int = 20) -> Da
     return inject_anomalies(joined, F.col("_hit"), factor)
 
 
+@job
 def day_partitioned_raw_log_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the raw log partitioned by UTC day of publishTime, clustered on
     dstIP then subscriberId; return the table read back with ``day``."""
@@ -220,6 +242,7 @@ def merge_raw_log(new_rows: DataFrame, table: str) -> DataFrame:
     return to_add.select(*RAW_LOG_COLUMNS)
 
 
+@job
 def raw_log_merge_job(
     spark: SparkSession, root: str, table: str, now: datetime | None = None
 ) -> DataFrame:

@@ -68,3 +68,47 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """
     base = _base_dir(spark)
     return f"{base.rstrip('/')}/flowlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``flowlens`` importable in the executors' Python workers.
+
+    Jobs that run Python on executors (training) pickle functions of this
+    package by reference. Where the package is not installed on the cluster,
+    it is zipped once per application into the shared folder and added with
+    ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = shared_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    path = os.path.join(target, "flowlens.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(app)
+
+
+def job(fn):
+    """Mark a function of ``(spark, root, ...)`` as a job: it pins the session
+    settings of :func:`configure` before building its plan."""
+    import functools
+
+    @functools.wraps(fn)
+    def wrapper(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return wrapper
