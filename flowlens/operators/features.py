@@ -44,17 +44,19 @@ def _window(time_col: str, seconds: int) -> Column:
     return F.window(F.col(time_col), f"{int(seconds)} seconds").alias("window")
 
 
-def flow_features(flows: DataFrame, time_col: str, seconds: int, extra: list[Column] | None = None) -> DataFrame:
-    """Twelve features per tumbling window of ``seconds``, subscriberId and dstIP.
+def with_window(flows: DataFrame, time_col: str, seconds: int) -> DataFrame:
+    """Add the tumbling ``window`` struct of ``seconds`` on ``time_col``.
 
-    ``flows`` needs subscriberId, dstIP, srcIP, srcPort, txBytes, rxBytes,
-    duration and the event time column. Windows are half-open and aligned to
-    the epoch. NULL srcIP and srcPort count as one distinct value; NULL byte
-    counts and durations are ignored by Min, Max and Avg. NULL dstIP is a group
-    of its own. ``extra`` adds named aggregates after the twelve features.
+    On a watermarked stream the struct carries the watermark, so a later
+    deduplication keyed on it keeps state only until the window closes.
     """
+    return flows.withColumn("window", F.window(F.col(time_col), f"{int(seconds)} seconds"))
+
+
+def window_features(windowed: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """The twelve features per existing ``window``, subscriberId and dstIP."""
     extra = extra or []
-    agg = flows.groupBy(_window(time_col, seconds), "subscriberId", "dstIP").agg(
+    agg = windowed.groupBy("window", "subscriberId", "dstIP").agg(
         distinct_with_null("srcIP").alias("UniqueIPs"),
         distinct_with_null("srcPort").alias("UniquePorts"),
         *_measures("NumRecords"),
@@ -69,9 +71,26 @@ def flow_features(flows: DataFrame, time_col: str, seconds: int, extra: list[Col
     )
 
 
+def flow_features(flows: DataFrame, time_col: str, seconds: int, extra: list[Column] | None = None) -> DataFrame:
+    """Twelve features per tumbling window of ``seconds``, subscriberId and dstIP.
+
+    ``flows`` needs subscriberId, dstIP, srcIP, srcPort, txBytes, rxBytes,
+    duration and the event time column. Windows are half-open and aligned to
+    the epoch. NULL srcIP and srcPort count as one distinct value; NULL byte
+    counts and durations are ignored by Min, Max and Avg. NULL dstIP is a group
+    of its own. ``extra`` adds named aggregates after the twelve features.
+    """
+    return window_features(with_window(flows, time_col, seconds), extra)
+
+
 def subscriber_features(flows: DataFrame, time_col: str, seconds: int) -> DataFrame:
     """Per-subscriber window statistics across all destinations: Records and the nine Min/Max/Avg."""
-    agg = flows.groupBy(_window(time_col, seconds), "subscriberId").agg(*_measures("Records"))
+    return subscriber_window_features(with_window(flows, time_col, seconds))
+
+
+def subscriber_window_features(windowed: DataFrame) -> DataFrame:
+    """Per-subscriber statistics per existing ``window``."""
+    agg = windowed.groupBy("window", "subscriberId").agg(*_measures("Records"))
     return agg.select(
         F.col("window.start").alias("windowStart"),
         F.col("window.end").alias("windowEnd"),

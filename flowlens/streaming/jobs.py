@@ -33,7 +33,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.times import EVENT_TIME_OUT
-from flowlens.operators.features import flow_features, subscriber_features
+from flowlens.operators.features import (
+    flow_features,
+    subscriber_window_features,
+    window_features,
+    with_window,
+)
 from flowlens.operators.flows import parse_lines, parse_messages, to_flows
 from flowlens.functions.times import seconds_between
 from flowlens.operators.scoring import flag_column
@@ -78,15 +83,30 @@ def valid_flow_stream(messages: DataFrame, delay: str | int | float) -> DataFram
     return flows.withWatermark("eventTime", _seconds(delay)).dropDuplicatesWithinWatermark(["message_id"])
 
 
+def windowed_flow_stream(messages: DataFrame, seconds: int, delay: str | int | float) -> DataFrame:
+    """Valid flows in their tumbling window, each message once.
+
+    Copies of a message share its publish time, hence its window, so the
+    deduplication is keyed on ``(message_id, window)``: its state is dropped
+    when the window closes, and a row counts as late only when its window has
+    closed, exactly as for the aggregation. An out-of-order row whose window
+    is still open is kept.
+    """
+    parsed = parse_messages(messages.select("message_id", "publish_time", "data"))
+    flows = to_flows(parsed.where(F.col("stage").isNull())).withWatermark("eventTime", _seconds(delay))
+    return with_window(flows, "eventTime", seconds).dropDuplicates(["message_id", "window"])
+
+
 def feature_stream(messages: DataFrame, seconds: int = 120, delay: str | int | float = 0) -> DataFrame:
     """Window features of a message stream, emitted once per closed window,
     stamped with the micro-batch's wall-clock time."""
-    flows = valid_flow_stream(messages, delay)
-    return flow_features(flows, "eventTime", seconds).withColumn("ProcessingTime", F.current_timestamp())
+    flows = windowed_flow_stream(messages, seconds, delay)
+    return window_features(flows).withColumn("ProcessingTime", F.current_timestamp())
 
 
 def subscriber_feature_stream(messages: DataFrame, seconds: int = 120, delay: str | int | float = 0) -> DataFrame:
-    return subscriber_features(valid_flow_stream(messages, delay), "eventTime", seconds)
+    flows = windowed_flow_stream(messages, seconds, delay)
+    return subscriber_window_features(flows)
 
 
 def raw_stream(messages: DataFrame, dedup_delay: str | int | float = "10 minutes") -> DataFrame:
