@@ -7,7 +7,7 @@ envelope. The id dedup runs after parsing and projection, so the shuffle on
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,7 +141,7 @@ def raw_log_load_job(spark: SparkSession, root: str, table: str, now: datetime |
     Returns the rows this run appended, read back from the table. The run's
     ProcessingTime is fixed once on the driver so it is one value for the run.
     """
-    stamp = now or datetime.utcnow().replace(microsecond=0)
+    stamp = now or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     rows = raw_log_rows(read_messages_table(spark, root), stamp)
     append_raw_log(rows, table)
     return spark.table(table).where(F.col("ProcessingTime") == F.lit(stamp)).select(*RAW_LOG_COLUMNS)

@@ -7,7 +7,7 @@ removes them.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,7 +247,7 @@ def raw_log_merge_job(
     spark: SparkSession, root: str, table: str, now: datetime | None = None
 ) -> DataFrame:
     """Merge raw rows built from messages into the landed raw log table ``table``."""
-    stamp = now or datetime.utcnow().replace(microsecond=0)
+    stamp = now or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     merge_raw_log(raw_log_rows(read_messages_table(spark, root), stamp), table)
     return spark.table(table).select(*RAW_LOG_COLUMNS)
 
