@@ -20,6 +20,14 @@ from flowlens.session import ensure_checkpoint_dir, job, shared_dir
 from flowlens.sources.tables import read_table
 
 MERGE_KEY = ("windowStart", "subscriberId", "dstIP")
+
+# Reference SQL (DuckDB, tables as views under their names).
+FEATURE_DEDUP_SQL = """
+SELECT DISTINCT windowStart::TIMESTAMP AS windowStart, windowEnd::TIMESTAMP AS windowEnd, subscriberId, dstIP,
+       UniqueIPs, UniquePorts, NumRecords, MinTxBytes, MaxTxBytes, AvgTxBytes, MinRxBytes, MaxRxBytes, AvgRxBytes,
+       MinDuration, MaxDuration, AvgDuration, ProcessingTime, injected
+FROM window_features
+"""
 BYTE_STATS = ["MinTxBytes", "MaxTxBytes", "AvgTxBytes", "MinRxBytes", "MaxRxBytes", "AvgRxBytes"]
 
 

@@ -29,6 +29,11 @@ from flowlens.sources.tables import read_table
 
 ENVELOPE_COLUMNS = ("message_id", "publish_time", "data")
 
+# Reference SQL (DuckDB, tables as views under their names).
+MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT message_id, publish_time::TIMESTAMP AS publish_time, ordering_key, data FROM flow_messages
+"""
+
 
 def read_messages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flow_messages").select(*ENVELOPE_COLUMNS)

@@ -17,6 +17,15 @@ from flowlens.sources.tables import read_table
 KEYS = ["windowStart", "subscriberId", "dstIP"]
 DEFAULT_VERSION = 2
 
+# Reference SQL (DuckDB, tables as views under their names).
+MODEL_INPUTS_SQL = """
+SELECT windowStart::TIMESTAMP AS windowStart, subscriberId, dstIP,
+       MinTxBytes::DOUBLE AS x1, MaxTxBytes::DOUBLE AS x2, AvgTxBytes AS x3,
+       MinRxBytes::DOUBLE AS x4, MaxRxBytes::DOUBLE AS x5, AvgRxBytes AS x6,
+       MinDuration AS x7, MaxDuration AS x8, AvgDuration AS x9
+FROM window_features
+"""
+
 
 def read_window_features(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "window_features")

@@ -22,6 +22,68 @@ from flowlens.sources.tables import read_table
 
 IDENTITY_COLUMNS = [c for c in RAW_LOG_COLUMNS if c != "ProcessingTime"]
 
+# Reference SQL (DuckDB, tables as views under their names) for the raw log jobs.
+RAW_LOG_FEATURES_SQL = """
+WITH w AS (
+  SELECT *, (epoch_us(publishTime) // 60000000) * 60000000 AS ws
+  FROM flow_log WHERE publishTime IS NOT NULL
+)
+SELECT make_timestamp(ws) AS windowStart, make_timestamp(ws + 60000000) AS windowEnd,
+       subscriberId, dstIP,
+       count(DISTINCT srcIP) + max(CASE WHEN srcIP IS NULL THEN 1 ELSE 0 END) AS UniqueIPs,
+       count(DISTINCT srcPort) + max(CASE WHEN srcPort IS NULL THEN 1 ELSE 0 END) AS UniquePorts,
+       count(*) AS NumRecords,
+       min(txBytes) AS MinTxBytes, max(txBytes) AS MaxTxBytes, avg(txBytes) AS AvgTxBytes,
+       min(rxBytes) AS MinRxBytes, max(rxBytes) AS MaxRxBytes, avg(rxBytes) AS AvgRxBytes,
+       min(duration) AS MinDuration, max(duration) AS MaxDuration, avg(duration) AS AvgDuration
+FROM w GROUP BY ws, subscriberId, dstIP
+"""
+
+RAW_LOG_FEATURES_BY_END_TIME_SQL = """
+WITH w AS (
+  SELECT *, (epoch_us(endTime) // 120000000) * 120000000 AS ws
+  FROM flow_log WHERE endTime IS NOT NULL
+)
+SELECT make_timestamp(ws) AS windowStart, make_timestamp(ws + 120000000) AS windowEnd,
+       subscriberId, dstIP,
+       count(DISTINCT srcIP) + max(CASE WHEN srcIP IS NULL THEN 1 ELSE 0 END) AS UniqueIPs,
+       count(DISTINCT srcPort) + max(CASE WHEN srcPort IS NULL THEN 1 ELSE 0 END) AS UniquePorts,
+       count(*) AS NumRecords,
+       min(txBytes) AS MinTxBytes, max(txBytes) AS MaxTxBytes, avg(txBytes) AS AvgTxBytes,
+       min(rxBytes) AS MinRxBytes, max(rxBytes) AS MaxRxBytes, avg(rxBytes) AS AvgRxBytes,
+       min(duration) AS MinDuration, max(duration) AS MaxDuration, avg(duration) AS AvgDuration
+FROM w GROUP BY ws, subscriberId, dstIP
+"""
+
+SUBSCRIBER_FEATURES_SQL = """
+WITH w AS (
+  SELECT *, (epoch_us(publishTime) // 60000000) * 60000000 AS ws
+  FROM flow_log WHERE publishTime IS NOT NULL
+)
+SELECT make_timestamp(ws) AS windowStart, make_timestamp(ws + 60000000) AS windowEnd,
+       subscriberId, count(*) AS Records,
+       min(txBytes) AS MinTxBytes, max(txBytes) AS MaxTxBytes, avg(txBytes) AS AvgTxBytes,
+       min(rxBytes) AS MinRxBytes, max(rxBytes) AS MaxRxBytes, avg(rxBytes) AS AvgRxBytes,
+       min(duration) AS MinDuration, max(duration) AS MaxDuration, avg(duration) AS AvgDuration
+FROM w GROUP BY ws, subscriberId
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT date_trunc('hour', endTime)::TIMESTAMP AS hourStart, count(*) AS rows,
+       count(*) FILTER (WHERE (epoch_us(publishTime) - epoch_us(endTime)) / 1e6 > 120) AS late_rows,
+       max((epoch_us(publishTime) - epoch_us(endTime)) / 1e6) AS max_delay
+FROM flow_log GROUP BY 1
+"""
+
+RAW_LOG_DEDUP_SQL = """
+SELECT subscriberId, srcIP, dstIP, srcPort, dstPort, txBytes, rxBytes, startTime::TIMESTAMP AS startTime,
+       endTime::TIMESTAMP AS endTime, duration, publishTime::TIMESTAMP AS publishTime,
+       min(ProcessingTime)::TIMESTAMP AS ProcessingTime, tcpFlag, protocolName, protocolNumber
+FROM flow_log
+GROUP BY subscriberId, srcIP, dstIP, srcPort, dstPort, txBytes, rxBytes, startTime, endTime, duration,
+         publishTime, tcpFlag, protocolName, protocolNumber
+"""
+
 
 def read_raw_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flow_log")
