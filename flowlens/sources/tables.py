@@ -17,7 +17,21 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it comes in fewer splits than cores.
+
+    A table written as one large row group is read by one task, which would
+    leave every per-row step (parsing, scoring) on one core. Large inputs
+    come in many splits and pass through unchanged; only inputs with fewer
+    splits than the default parallelism get a round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_avro_archive(spark: SparkSession, pattern: str) -> DataFrame:
