@@ -274,8 +274,10 @@ def avro_backfill_job(
     envelopes = read_avro_archive(spark, f"{out}/archive/*/*.avro")
     features = message_features(envelopes, seconds).withColumn("ProcessingTime", processing_time(now))
     keyed = features.withColumn("window", F.date_format("windowStart", "yyyyMMdd'T'HHmmss"))
+    # Rebalance on the window: normally one file set per window, and adaptive
+    # execution splits a window too large for one task instead of funnelling it.
     (
-        keyed.repartition("window")
+        keyed.hint("rebalance", "window")
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
