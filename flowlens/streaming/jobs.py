@@ -215,6 +215,18 @@ def line_dead_letter_stream(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("stage").isNotNull()).select("path", "line_no", "line", "stage", "error")
 
 
+def start_line_dead_letters(lines: DataFrame, out: str, checkpoints: str, trigger=None) -> dict[str, StreamingQuery]:
+    """Rejected lines under ``out/json`` and ``out/row``, as the text job lays
+    them out: one exactly-once file sink per stage, each with its checkpoint."""
+    dead = line_dead_letter_stream(lines)
+    return {
+        stage: start_json_sink(
+            dead.where(F.col("stage") == stage).drop("stage"), f"{out}/{stage}", f"{checkpoints}/{stage}", trigger
+        )
+        for stage in ("json", "row")
+    }
+
+
 def scored_stream(features: DataFrame, model: VAEModel, threshold: float) -> DataFrame:
     """Score feature rows as they arrive and flag them against a given threshold.
 
@@ -225,6 +237,12 @@ def scored_stream(features: DataFrame, model: VAEModel, threshold: float) -> Dat
     )
 
 
+def dedup_message_stream(messages: DataFrame, delay: str | int | float = "10 minutes") -> DataFrame:
+    """One envelope per message id on a stream; state is kept for ``delay``
+    behind the largest publish time seen. Payloads are not parsed."""
+    return messages.withWatermark("publish_time", _seconds(delay)).dropDuplicatesWithinWatermark(["message_id"])
+
+
 def feature_columns() -> list[str]:
     return list(FEATURE_COLUMNS)
 
@@ -323,6 +341,16 @@ def run_synthetic_load(spark: SparkSession, generated: str, out: str, raw_table:
     run.process_all_available()
     run.stop()
     elapsed = time.monotonic() - started
-    run.paths.update({"topic": topic, "features": f"{out}/job/aggregate"})
-    run.metrics = {"events": events, "seconds": elapsed, "events_per_second": events / elapsed if elapsed else None}
+    run.paths.update({"topic": topic, "features": f"{out}/job/aggregate", "metrics": f"{out}/metrics"})
+    run.metrics = {
+        "events": events,
+        "seconds": elapsed,
+        "events_per_second": events / elapsed if elapsed else None,
+        "rows_dropped_by_watermark": run.rows_dropped_by_watermark(),
+    }
+    import json
+
+    spark.createDataFrame([(json.dumps(run.metrics),)], "value string").coalesce(1).write.mode("overwrite").text(
+        run.paths["metrics"]
+    )
     return run
