@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +86,8 @@ def fit_threshold_literal_job(spark: SparkSession, root: str, version: int = DEF
 def flagged_features(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
     """Scored rows flagged against the threshold fitted on the same rows.
 
-    The scored rows are checkpointed to the shared folder so that fitting the
-    threshold and flagging read them once each instead of rescoring.
+    The threshold is one aggregate over all scores (partial per task, one row
+    back to the driver); flagging is then a projection with it as a literal.
     """
     scored = scored_features(spark, root, version).select(
         *KEYS, *MODEL_INPUTS, "UniqueIPs", "UniquePorts", "NumRecords", "ProcessingTime",
@@ -202,7 +200,3 @@ def outlier_table_load_job(
     into the day-partitioned anomalies table in the outlier schema."""
     out = out or shared_dir(spark, "outliers")
     return write_outliers(flagged_features(spark, root, version), out)
-
-
-def stamp_now() -> datetime:
-    return datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)

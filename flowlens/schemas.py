@@ -1,4 +1,4 @@
-"""Column names and schemas of the flow data contract.
+"""Column names and schemas of the flow tables.
 
 Column names keep the spelling of the upstream tables (``subscriberId``,
 ``NumRecords``, ``ProcessingTime``), since other systems read them.

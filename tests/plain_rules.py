@@ -1,6 +1,6 @@
 """A plain-Python statement of the payload rules, used as the tests' oracle.
 
-It is deliberately written without Spark, row by row, so that the JVM
+It is written without Spark, row by row, so that the JVM
 expressions of ``flowlens.functions.parsing`` are checked against an
 independent reading of the same rules.
 """

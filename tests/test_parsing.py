@@ -5,8 +5,9 @@ import json
 import pandas as pd
 from flowlens.operators.flows import parse_lines, parse_messages
 from flowlens.plans import messages
-from reference_parse import classify
+from plain_rules import classify
 
+# A flow event made up for the test.
 VALID = {
     "subscriberId": "s1", "srcIP": "192.0.2.1", "srcPort": 1000, "dstIP": "10.0.0.1", "dstPort": 4000,
     "txBytes": 100, "rxBytes": 50, "startTime": "2024-01-01T10:24:58", "endTime": "2024-01-01T10:25:00",
@@ -25,6 +26,7 @@ def _payload(**changes):
 
 
 def _cases():
+    # Payloads made up for the test, most of them deliberately broken.
     good = _payload()
     return [
         good.encode(),
@@ -58,7 +60,7 @@ def _cases():
     ]
 
 
-def test_cases_match_reference(spark):
+def test_cases_match_plain_rules(spark):
     cases = _cases()
     df = spark.createDataFrame(
         [(str(i), c, None) for i, c in enumerate(cases)], "message_id string, data binary, publish_time timestamp"
@@ -83,7 +85,7 @@ def test_lines_reject_publish_time_and_blank(spark):
     assert got == {1: None, 2: "json", 3: "json", 4: "json"}
 
 
-def test_table_matches_reference(spark, small):
+def test_table_matches_plain_rules(spark, small):
     pdf = pd.read_parquet(f"{small}/flow_messages.parquet").drop_duplicates("message_id")
     expected = {m: classify(bytes(d))[0] for m, d in zip(pdf.message_id, pdf.data)}
     valid = {r.message_id for r in messages.parse_messages_job(spark, small).collect()}

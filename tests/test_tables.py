@@ -28,6 +28,7 @@ def test_raw_log_dedup_keeps_first_write(spark, small):
 
 
 def test_quarantine_rules_in_order(spark):
+    # Raw rows made up for the test, each breaking one rule.
     t = datetime(2025, 6, 2, 0, 0, 0)
     t2 = datetime(2025, 6, 2, 0, 0, 2)
     base = ("s", "1.1.1.1", "10.0.0.1", 1, 2, 10, 10, t, t2, 2.0, t2, t2, "SYN", "TCP", 6)
