@@ -1,0 +1,22 @@
+"""Joins against small sides whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a join side may have to be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(side)`` when it has at most ``limit`` rows, else ``side``.
+
+    The count stops after ``limit + 1`` rows, so checking a large side costs
+    little. A side over the limit is joined by shuffle, where adaptive
+    execution splits a skewed key (for example one subscriber carrying a
+    large share of the flows) across tasks.
+    """
+    if side.limit(limit + 1).count() <= limit:
+        return F.broadcast(side)
+    return side

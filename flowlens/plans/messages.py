@@ -224,8 +224,10 @@ def archive_messages(messages: DataFrame, out: str) -> None:
     rows = dedup_messages(messages.select("message_id", "data", "publish_time")).withColumn(
         "publish_hour", F.date_format("publish_time", "yyyy-MM-dd'T'HH")
     )
+    # Rebalance on the hour: few files per hour, and adaptive execution splits
+    # an hour too large for one task rather than funnelling it.
     (
-        rows.repartition("publish_hour")
+        rows.hint("rebalance", "publish_hour")
         .write.format(AVRO_FORMAT)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

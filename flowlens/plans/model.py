@@ -146,7 +146,9 @@ def model_version_compare_job(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.avg("score").alias("mean_score"), F.stddev_samp("score").alias("_sd"))
         .select("model_version", "mean_score", (F.col("mean_score") + 3.0 * F.col("_sd")).alias("threshold"))
     )
-    joined = scored.join(stats, "model_version", "left").withColumn(
+    # One row per version (a handful, collected above), so broadcasting is
+    # bounded; a shuffle join on two keys would send each version to one task.
+    joined = scored.join(F.broadcast(stats), "model_version", "left").withColumn(
         "flag", scoring.flag_column(F.col("score"), F.col("threshold"))
     )
     return joined.groupBy("model_version").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.times import EVENT_TIME_OUT, seconds_between
+from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators.features import approx_unique_sources, flow_features, subscriber_features
 from flowlens.plans.layout import create_day_table, insert_day_partitioned, write_day_partitioned
 from flowlens.plans.messages import raw_log_rows, read_messages_table
@@ -252,9 +253,9 @@ def inject_anomalies_job(spark: SparkSession, root: str, factor: int = 20) -> Da
     """Label the raw flows of subscribers that have an anomalous traffic session.
 
     The subscriber set is derived from ``traffic_sessions`` (event_type not
-    exactly ``normal``). It is joined, not collected: Spark broadcasts it only
-    when its measured size is under the broadcast threshold, and shuffles it
-    otherwise.
+    exactly ``normal``). It is joined, not collected: broadcast after a row
+    count check, or shuffled (with adaptive skew splitting of a busy
+    subscriber) when it is too large.
     """
     raw = read_raw_log(spark, root)
     chosen = (
@@ -264,7 +265,7 @@ def inject_anomalies_job(spark: SparkSession, root: str, factor: int = 20) -> Da
         .distinct()
         .withColumn("_hit", F.lit(True))
     )
-    joined = raw.join(chosen, raw["subscriberId"] == chosen["_sub"], "left")
+    joined = raw.join(broadcast_if_small(chosen), raw["subscriberId"] == chosen["_sub"], "left")
     return inject_anomalies(joined, F.col("_hit"), factor)
 
 
