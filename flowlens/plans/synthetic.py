@@ -117,6 +117,7 @@ def envelopes(flows: DataFrame) -> DataFrame:
     return flows.select(
         F.concat_ws("-", F.col("session_id").cast("string"), F.col("event").cast("string")).alias("message_id"),
         "session_id",
+        F.col("subscriberId").alias("ordering_key"),
         payload.alias("data"),
         "publish_time",
     )
@@ -140,6 +141,14 @@ def synth_traffic_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED)
     return envelopes(synth_flows(sessions, pool, seed)).select("session_id", "data", "publish_time")
 
 
+def synth_messages(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated envelopes as a message topic holds them: a unique id per event,
+    publish time, the subscriber as ordering key, and the payload."""
+    sessions, pool = read_sessions(spark, root)
+    env = envelopes(synth_flows(sessions, pool, seed))
+    return env.select("message_id", "publish_time", F.col("ordering_key"), "data")
+
+
 @job
 def synth_labelled_features_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """60 s features of generated traffic on endTime, labelled 1 when any flow
