@@ -279,10 +279,19 @@ def fit_vae(
                 n = float(len(x))
                 # Weighted state, then the partition's row count, loss sum and batch count.
                 vec = np.concatenate([np.concatenate([st.weights, st.m, st.v, st.running]) * n, [n, total, nb, 1.0]])
-                yield pd.DataFrame({"vec": [vec.tolist()]})
-
-            parts = data.mapInPandas(run, "vec array<double>")
-            summed = parts.select(F.posexplode("vec").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
+                yield pd.DataFrame({"p": [part], "vec": [vec.tolist()]})
+
+            parts = data.mapInPandas(run, "p int, vec array<double>")
+            # Sum each coordinate over partitions in partition order, so that a
+            # fixed seed and partition count repeat the run to the last bit.
+            cells = parts.select("p", F.posexplode("vec").alias("i", "x"))
+            summed = cells.groupBy("i").agg(
+                F.aggregate(
+                    F.array_sort(F.collect_list(F.struct("p", "x"))),
+                    F.lit(0.0),
+                    lambda acc, c: acc + c["x"],
+                ).alias("x")
+            )
             total_vec = np.zeros(3 * n_w + n_r + 4)
             for r in summed.collect():
                 total_vec[r["i"]] = r["x"]
