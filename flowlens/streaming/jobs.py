@@ -76,6 +76,21 @@ class StreamRun:
         return total
 
 
+def spread_stream(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread each micro-batch round-robin over ``partitions`` tasks before parsing.
+
+    A file topic read one file per trigger, or a topic with few partitions,
+    gives each micro-batch a handful of tasks; parsing is the costly per-row
+    step, so it is worth one cheap exchange of the raw payloads. ``0`` keeps
+    the source's own partitioning (for example a Kafka topic with many
+    partitions); ``None`` uses the default parallelism.
+    """
+    if partitions == 0:
+        return messages
+    n = partitions or messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(n)
+
+
 def valid_flow_stream(messages: DataFrame, delay: str | int | float) -> DataFrame:
     """Valid distinct events as flow rows, watermarked on full-precision publish time."""
     parsed = parse_messages(messages.select("message_id", "publish_time", "data"))
@@ -179,15 +194,18 @@ def run_feature_stream(
     delay: str | int | float = 0,
     dedup_delay: str | int | float = "10 minutes",
     trigger: dict | None = None,
+    spread: int | None = None,
 ) -> StreamRun:
     """Start the stream job's three queries over ``messages`` (a streaming
     DataFrame of envelopes). Outputs and checkpoints live under ``out``;
-    restarting with the same ``out`` resumes from the checkpoints."""
+    restarting with the same ``out`` resumes from the checkpoints.
+    ``spread`` is passed to :func:`spread_stream`."""
     run = StreamRun()
     run.paths = {
         "features": f"{out}/aggregate",
         "dead_letters": f"{out}/badletters",
     }
+    messages = spread_stream(messages, spread)
     run.queries["raw"] = start_raw_append(messages, raw_table, f"{out}/_checkpoints/raw", dedup_delay, trigger)
     run.queries["features"] = start_json_sink(
         feature_stream(messages, seconds, delay), run.paths["features"], f"{out}/_checkpoints/features", trigger
