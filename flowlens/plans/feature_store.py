@@ -23,6 +23,38 @@ from flowlens.sources.tables import read_table
 MERGE_KEY = ("windowStart", "subscriberId", "dstIP")
 
 # Reference SQL (DuckDB, tables as views under their names).
+FEATURE_QUARANTINE_SQL = """
+SELECT windowStart::TIMESTAMP AS windowStart, subscriberId, dstIP, reason
+FROM (
+  SELECT *, CASE
+    WHEN coalesce(epoch_us(windowEnd) - epoch_us(windowStart) <> 60000000
+                  OR epoch_us(windowStart) % 60000000 <> 0, true) THEN 'window'
+    WHEN coalesce(NumRecords < 1 OR UniqueIPs < 1 OR UniqueIPs > NumRecords
+                  OR UniquePorts < 1 OR UniquePorts > NumRecords, true) THEN 'counts'
+    WHEN dstIP IS NULL OR MinTxBytes IS NULL OR MaxTxBytes IS NULL OR AvgTxBytes IS NULL
+      OR MinRxBytes IS NULL OR MaxRxBytes IS NULL OR AvgRxBytes IS NULL
+      OR MinDuration IS NULL OR MaxDuration IS NULL OR AvgDuration IS NULL THEN 'missing'
+    WHEN (MinTxBytes - AvgTxBytes) > 1e-9 * greatest(abs(MinTxBytes), abs(AvgTxBytes))
+      OR (AvgTxBytes - MaxTxBytes) > 1e-9 * greatest(abs(AvgTxBytes), abs(MaxTxBytes))
+      OR (MinRxBytes - AvgRxBytes) > 1e-9 * greatest(abs(MinRxBytes), abs(AvgRxBytes))
+      OR (AvgRxBytes - MaxRxBytes) > 1e-9 * greatest(abs(AvgRxBytes), abs(MaxRxBytes))
+      OR (MinDuration - AvgDuration) > 1e-9 * greatest(abs(MinDuration), abs(AvgDuration))
+      OR (AvgDuration - MaxDuration) > 1e-9 * greatest(abs(AvgDuration), abs(MaxDuration)) THEN 'order'
+    WHEN MinTxBytes < 0 OR MaxTxBytes < 0 OR AvgTxBytes < 0
+      OR MinRxBytes < 0 OR MaxRxBytes < 0 OR AvgRxBytes < 0 THEN 'negative'
+  END AS reason
+  FROM window_features
+) WHERE reason IS NOT NULL
+"""
+
+DAY_PARTITIONED_FEATURES_SQL = """
+SELECT windowStart::TIMESTAMP AS windowStart, windowEnd::TIMESTAMP AS windowEnd, subscriberId, dstIP,
+       UniqueIPs, UniquePorts, NumRecords, MinTxBytes, MaxTxBytes, AvgTxBytes, MinRxBytes, MaxRxBytes, AvgRxBytes,
+       MinDuration, MaxDuration, AvgDuration, ProcessingTime, injected,
+       CAST(windowStart::TIMESTAMP AS DATE) AS day
+FROM window_features
+"""
+
 FEATURE_DEDUP_SQL = """
 SELECT DISTINCT windowStart::TIMESTAMP AS windowStart, windowEnd::TIMESTAMP AS windowEnd, subscriberId, dstIP,
        UniqueIPs, UniquePorts, NumRecords, MinTxBytes, MaxTxBytes, AvgTxBytes, MinRxBytes, MaxRxBytes, AvgRxBytes,

@@ -76,6 +76,41 @@ SELECT date_trunc('hour', endTime)::TIMESTAMP AS hourStart, count(*) AS rows,
 FROM flow_log GROUP BY 1
 """
 
+RAW_LOG_QUARANTINE_SQL = """
+SELECT subscriberId, publishTime::TIMESTAMP AS publishTime, ProcessingTime::TIMESTAMP AS ProcessingTime, reason
+FROM (
+  SELECT *, CASE
+    WHEN subscriberId IS NULL OR regexp_matches(subscriberId, '^\\s*$') THEN 'required'
+    WHEN txBytes IS NULL OR rxBytes IS NULL OR txBytes < 0 OR rxBytes < 0 THEN 'bytes'
+    WHEN coalesce(abs(duration - (epoch_us(endTime) - epoch_us(startTime)) / 1e6) > 1e-6, true) THEN 'duration'
+    WHEN NOT coalesce((protocolName, protocolNumber) IN (('TCP', 6), ('UDP', 17), ('HTTP', 80), ('HTTPS', 443)), false)
+      THEN 'protocol'
+  END AS reason
+  FROM flow_log
+) WHERE reason IS NOT NULL
+"""
+
+DAY_PARTITIONED_RAW_LOG_SQL = """
+SELECT subscriberId, srcIP, dstIP, srcPort, dstPort, txBytes, rxBytes, startTime::TIMESTAMP AS startTime,
+       endTime::TIMESTAMP AS endTime, duration, publishTime::TIMESTAMP AS publishTime,
+       ProcessingTime::TIMESTAMP AS ProcessingTime, tcpFlag, protocolName, protocolNumber,
+       CAST(publishTime::TIMESTAMP AS DATE) AS day
+FROM flow_log
+"""
+
+INJECT_ANOMALIES_SQL = """
+SELECT l.subscriberId, srcIP, dstIP, srcPort, dstPort,
+       CASE WHEN s.sub IS NOT NULL THEN txBytes * 20 ELSE txBytes END AS txBytes,
+       CASE WHEN s.sub IS NOT NULL THEN rxBytes * 20 ELSE rxBytes END AS rxBytes,
+       startTime::TIMESTAMP AS startTime, endTime::TIMESTAMP AS endTime, duration,
+       publishTime::TIMESTAMP AS publishTime, ProcessingTime::TIMESTAMP AS ProcessingTime,
+       tcpFlag, protocolName, protocolNumber,
+       CASE WHEN s.sub IS NOT NULL THEN 1 ELSE 0 END AS label
+FROM flow_log l
+LEFT JOIN (SELECT DISTINCT subscriberId AS sub FROM traffic_sessions WHERE event_type <> 'normal') s
+  ON l.subscriberId = s.sub
+"""
+
 RAW_LOG_DEDUP_SQL = """
 SELECT subscriberId, srcIP, dstIP, srcPort, dstPort, txBytes, rxBytes, startTime::TIMESTAMP AS startTime,
        endTime::TIMESTAMP AS endTime, duration, publishTime::TIMESTAMP AS publishTime,

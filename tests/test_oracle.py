@@ -5,7 +5,7 @@ import pytest
 
 from flowlens.plans import feature_store, messages, model, raw_log
 
-TABLES = ["flow_messages", "flow_log", "window_features"]
+TABLES = ["flow_messages", "flow_log", "window_features", "traffic_sessions"]
 
 CASES = [
     (raw_log.raw_log_features_job, raw_log.RAW_LOG_FEATURES_SQL),
@@ -13,6 +13,11 @@ CASES = [
     (raw_log.subscriber_features_job, raw_log.SUBSCRIBER_FEATURES_SQL),
     (raw_log.late_arrival_report_job, raw_log.LATE_ARRIVAL_REPORT_SQL),
     (raw_log.raw_log_dedup_job, raw_log.RAW_LOG_DEDUP_SQL),
+    (raw_log.raw_log_quarantine_job, raw_log.RAW_LOG_QUARANTINE_SQL),
+    (raw_log.day_partitioned_raw_log_job, raw_log.DAY_PARTITIONED_RAW_LOG_SQL),
+    (raw_log.inject_anomalies_job, raw_log.INJECT_ANOMALIES_SQL),
+    (feature_store.feature_quarantine_job, feature_store.FEATURE_QUARANTINE_SQL),
+    (feature_store.day_partitioned_features_job, feature_store.DAY_PARTITIONED_FEATURES_SQL),
     (feature_store.feature_dedup_job, feature_store.FEATURE_DEDUP_SQL),
     (model.model_inputs_job, model.MODEL_INPUTS_SQL),
     (messages.message_dedup_job, messages.MESSAGE_DEDUP_SQL),
