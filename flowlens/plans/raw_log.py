@@ -353,3 +353,63 @@ def raw_log_merge_job(
 def create_raw_log_table(spark: SparkSession, name: str, location: str) -> None:
     """Create the day-partitioned raw log table (15 columns and ``day``)."""
     create_day_table(spark, name, RAW_LOG, location)
+
+
+# ---- traffic reports ------------------------------------------------------------
+
+DESTINATION_HOTSPOTS_SQL = """
+WITH m AS (
+  SELECT make_timestamp((epoch_us(publishTime) // 60000000) * 60000000) AS windowStart, dstIP,
+         count(*) AS flows, sum(txBytes) + sum(rxBytes) AS bytes
+  FROM flow_log WHERE publishTime IS NOT NULL GROUP BY 1, 2
+)
+SELECT windowStart, dstIP, flows, bytes, flows / sum(flows) OVER (PARTITION BY windowStart) AS flow_share
+FROM m
+"""
+
+SUBSCRIBER_EGRESS_ADDRESSES_SQL = """
+SELECT date_trunc('hour', publishTime)::TIMESTAMP AS hourStart, subscriberId,
+       count(DISTINCT srcIP) AS source_addresses, count(*) AS flows
+FROM flow_log WHERE publishTime IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def destination_hotspots(raw: DataFrame, seconds: int = 60) -> DataFrame:
+    """Flows and bytes per minute and destination, with the destination's share
+    of that minute's flows, to watch the busiest destinations.
+
+    Flows are first aggregated per minute and destination (partial before the
+    shuffle); the share is a window over those aggregates, at most one row per
+    destination in each minute's partition.
+    """
+    from pyspark.sql import Window
+
+    per = (
+        raw.where(F.col("publishTime").isNotNull())
+        .groupBy(F.window("publishTime", f"{int(seconds)} seconds").start.alias("windowStart"), "dstIP")
+        .agg(F.count(F.lit(1)).alias("flows"), (F.sum("txBytes") + F.sum("rxBytes")).alias("bytes"))
+    )
+    minute = Window.partitionBy("windowStart")
+    return per.withColumn("flow_share", F.col("flows") / F.sum("flows").over(minute))
+
+
+@job
+def destination_hotspots_job(spark: SparkSession, root: str) -> DataFrame:
+    return destination_hotspots(read_raw_log(spark, root))
+
+
+def subscriber_egress_addresses(raw: DataFrame) -> DataFrame:
+    """Distinct source addresses and flows per subscriber and hour.
+
+    A carrier-NAT subscriber shows as one id leaving through many addresses.
+    """
+    return (
+        raw.where(F.col("publishTime").isNotNull())
+        .groupBy(F.date_trunc("hour", "publishTime").alias("hourStart"), "subscriberId")
+        .agg(F.count_distinct("srcIP").alias("source_addresses"), F.count(F.lit(1)).alias("flows"))
+    )
+
+
+@job
+def subscriber_egress_addresses_job(spark: SparkSession, root: str) -> DataFrame:
+    return subscriber_egress_addresses(read_raw_log(spark, root))

@@ -16,6 +16,8 @@ CASES = [
     (raw_log.raw_log_quarantine_job, raw_log.RAW_LOG_QUARANTINE_SQL),
     (raw_log.day_partitioned_raw_log_job, raw_log.DAY_PARTITIONED_RAW_LOG_SQL),
     (raw_log.inject_anomalies_job, raw_log.INJECT_ANOMALIES_SQL),
+    (raw_log.destination_hotspots_job, raw_log.DESTINATION_HOTSPOTS_SQL),
+    (raw_log.subscriber_egress_addresses_job, raw_log.SUBSCRIBER_EGRESS_ADDRESSES_SQL),
     (feature_store.feature_quarantine_job, feature_store.FEATURE_QUARANTINE_SQL),
     (feature_store.day_partitioned_features_job, feature_store.DAY_PARTITIONED_FEATURES_SQL),
     (feature_store.feature_dedup_job, feature_store.FEATURE_DEDUP_SQL),
