@@ -48,7 +48,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    files = spark.read.option("wholetext", "true").text(pattern).select(
+    files = spark.read.text(pattern, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value")
     )
     body = F.regexp_replace(F.col("value"), r"\n$", "")

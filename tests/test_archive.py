@@ -45,3 +45,27 @@ def test_text_backfill_accounts_for_every_line(spark, small):
     bad = sum(spark.read.text(f"{out}/badletters/{s}").count() for s in ("json", "row"))
     assert valid + bad == n_lines
     assert feats.agg(F.sum("NumRecords")).first()[0] == valid
+
+
+def test_read_lines_numbers_lines_per_file(spark):
+    from flowlens.sources.tables import read_lines
+
+    folder = tempfile.mkdtemp(prefix="lines-")
+    # Two small landed files made up for the test.
+    with open(f"{folder}/a.json", "w") as f:
+        f.write('{"x":1}\n\n{"x":3}\n')
+    with open(f"{folder}/b.json", "w") as f:
+        f.write("only\n")
+    got = sorted((os.path.basename(r.path), r.line_no, r.line) for r in read_lines(spark, f"{folder}/*.json").collect())
+    assert got == [("a.json", 1, '{"x":1}'), ("a.json", 2, ""), ("a.json", 3, '{"x":3}'), ("b.json", 1, "only")]
+
+
+def test_feature_files_round_trip(spark, small):
+    from flowlens.plans.lines import write_features_json
+    from flowlens.sources.tables import read_features
+
+    out = tempfile.mkdtemp(prefix="features-") + "/f"
+    feats = messages.features_60s_job(spark, small)
+    write_features_json(feats, out)
+    back = read_features(spark, out)
+    assert back.exceptAll(feats).count() == 0 and feats.exceptAll(back).count() == 0
