@@ -318,7 +318,7 @@ def merge_raw_log(new_rows: DataFrame, table: str) -> DataFrame:
     """Append to ``table`` the new rows whose event identity it does not hold yet.
 
     Identity is every raw column but ProcessingTime, NULLs equal. New rows
-    sharing an identity are appended once. The anti-join also matches on
+    (one run, one ProcessingTime) sharing an identity are appended once. The anti-join also matches on
     ``day``, so only the days the new rows touch are read back (dynamic
     partition pruning). Rerunning with the same rows appends nothing.
     Returns the rows appended.
@@ -327,10 +327,9 @@ def merge_raw_log(new_rows: DataFrame, table: str) -> DataFrame:
     if not spark.catalog.tableExists(table):
         raise ValueError(f"raw log table {table} does not exist")
     ensure_checkpoint_dir(spark)
-    fresh = (
-        new_rows.withColumn("day", F.to_date("publishTime"))
-        .dropDuplicates(IDENTITY_COLUMNS)
-    )
+    # New rows of one run share ProcessingTime, so rows with one identity are
+    # whole-row equal: a buffer-free distinct keeps one of them.
+    fresh = new_rows.withColumn("day", F.to_date("publishTime")).distinct()
     existing = spark.table(table).select(*IDENTITY_COLUMNS, "day")
     cond = [fresh["day"] == existing["day"]] + [fresh[c].eqNullSafe(existing[c]) for c in IDENTITY_COLUMNS]
     # Reliable checkpoint in the shared folder: the rows to add are fixed

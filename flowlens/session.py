@@ -89,6 +89,12 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     target = shared_dir(spark, "pyfiles")
+    if "://" in target and not target.startswith("file:"):
+        # A distributed shared folder: deploy the package with the job
+        # (--py-files or an installed wheel), as for any Spark application.
+        _SHIPPED.add(app)
+        return
+    target = target.removeprefix("file:")
     os.makedirs(target, exist_ok=True)
     path = os.path.join(target, "flowlens.zip")
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
