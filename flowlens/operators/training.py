@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.vae import BN_EPS, N_HIDDEN, N_IN, TENSOR_SHAPES, VAEModel, is_matrix
+from flowlens.operators.vae import BN_EPS, TENSOR_SHAPES, VAEModel, is_matrix
 from flowlens.schemas import MODEL_INPUTS
 from flowlens.session import ship_package
 

@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.times import cut_to_seconds
 from flowlens.operators.features import flow_features
 from flowlens.operators.flows import (
     dedup_messages,
