@@ -159,7 +159,8 @@ def synth_labelled_features_job(spark: SparkSession, root: str, seed: int = DEFA
 
 
 def write_paced(env: DataFrame, folder: str, sessions_per_minute: int) -> int:
-    """Land envelopes as files of about ``sessions_per_minute`` sessions each.
+    """Land envelopes (with ``session_id``, as :func:`envelopes` gives them)
+    as files of about ``sessions_per_minute`` sessions each.
 
     A publisher stream reading ``folder`` with ``maxFilesPerTrigger=1`` and a
     one-minute processing-time trigger then publishes that many sessions a

@@ -371,3 +371,22 @@ def run_synthetic_load(spark: SparkSession, generated: str, out: str, raw_table:
         run.paths["metrics"]
     )
     return run
+
+
+def publish_paced(
+    spark: SparkSession, landed: str, topic: str, checkpoint: str, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Publish landed envelope files to ``topic`` one file per ``interval``.
+
+    With files written by :func:`flowlens.plans.synthetic.write_paced`, each
+    holding about the wanted number of sessions, this publishes that many
+    sessions per interval, as a paced traffic generator would.
+    """
+    from flowlens.streaming.sources import read_message_stream, write_message_stream
+
+    return write_message_stream(
+        read_message_stream(spark, landed, max_files_per_trigger=1),
+        topic,
+        checkpoint,
+        trigger={"processingTime": interval},
+    )

@@ -53,3 +53,23 @@ def test_labelled_features_laws(spark, small):
     assert feats.agg(F.sum("NumRecords")).first()[0] == _flows(spark, small).count()
     assert feats.where((F.col("MinDuration") < 0) | (F.col("MaxDuration") > 10)).count() == 0
     assert feats.where((F.col("label") == 0) & (F.col("MaxTxBytes") > 1000)).count() == 0
+
+
+def test_paced_publishing_sends_one_file_per_trigger(spark, small):
+    import os
+    import tempfile
+
+    from flowlens.streaming.jobs import publish_paced
+
+    base = tempfile.mkdtemp(prefix="paced-")
+    msgs = synthetic.envelopes(_flows(spark, small))
+    files = synthetic.write_paced(msgs, f"{base}/landed", sessions_per_minute=40)
+    sessions = msgs.select("session_id").distinct().count()
+    assert files == -(-sessions // 40)
+    q = publish_paced(spark, f"{base}/landed", f"{base}/topic", f"{base}/cp", interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == files
+    assert spark.read.parquet(f"{base}/topic").count() == msgs.count()
+    assert os.path.isdir(f"{base}/cp")
