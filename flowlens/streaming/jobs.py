@@ -26,6 +26,7 @@ reordering, while the feature branch uses the feature delay.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,25 @@ from flowlens.operators.vae import VAEModel, score
 from flowlens.schemas import FEATURE_COLUMNS, RAW_LOG_COLUMNS
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start stateful queries inside this block to give them ``partitions``
+    state partitions (default: the cluster's cores).
+
+    A stream's state partitioning is fixed by its first start and kept in the
+    checkpoint; every micro-batch commits each partition, so one per core
+    keeps the per-batch cost proportional to the cluster rather than to the
+    batch shuffle setting.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(n)))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _seconds(delay: str | int | float) -> str:
     return delay if isinstance(delay, str) else f"{float(delay)} seconds"
 
@@ -194,25 +214,28 @@ def run_feature_stream(
     dedup_delay: str | int | float = "10 minutes",
     trigger: dict | None = None,
     spread: int | None = None,
+    partitions: int | None = None,
 ) -> StreamRun:
     """Start the stream job's three queries over ``messages`` (a streaming
     DataFrame of envelopes). Outputs and checkpoints live under ``out``;
     restarting with the same ``out`` resumes from the checkpoints.
-    ``spread`` is passed to :func:`spread_stream`."""
+    ``spread`` is passed to :func:`spread_stream`; ``partitions`` sets the
+    state partitions (see :func:`state_partitions`)."""
     run = StreamRun()
     run.paths = {
         "features": f"{out}/aggregate",
         "dead_letters": f"{out}/badletters",
     }
     messages = spread_stream(messages, spread)
-    run.queries["raw"] = start_raw_append(messages, raw_table, f"{out}/_checkpoints/raw", dedup_delay, trigger)
-    run.queries["features"] = start_json_sink(
-        feature_stream(messages, seconds, delay), run.paths["features"], f"{out}/_checkpoints/features", trigger
-    )
-    run.queries["dead_letters"] = start_parquet_sink(
-        dead_letter_stream(messages, dedup_delay), run.paths["dead_letters"], f"{out}/_checkpoints/dead_letters",
-        trigger, partition_by=["stage"],
-    )
+    with state_partitions(messages.sparkSession, partitions):
+        run.queries["raw"] = start_raw_append(messages, raw_table, f"{out}/_checkpoints/raw", dedup_delay, trigger)
+        run.queries["features"] = start_json_sink(
+            feature_stream(messages, seconds, delay), run.paths["features"], f"{out}/_checkpoints/features", trigger
+        )
+        run.queries["dead_letters"] = start_parquet_sink(
+            dead_letter_stream(messages, dedup_delay), run.paths["dead_letters"], f"{out}/_checkpoints/dead_letters",
+            trigger, partition_by=["stage"],
+        )
     return run
 
 
@@ -297,18 +320,19 @@ def run_detect_stream(
     from flowlens.plans.model import to_outliers
 
     run = StreamRun(paths={"scored": f"{out}/scored", "anomalies": f"{out}/anomalies"})
-    feats = feature_stream(messages, seconds, delay).withColumn(
+    feats = feature_stream(spread_stream(messages), seconds, delay).withColumn(
         "ProcessingTime", F.date_format("ProcessingTime", "yyyy-MM-dd'T'HH:mm:ss")
     )
     scored = scored_stream(feats, model, threshold)
-    run.queries["scored"] = start_parquet_sink(
-        scored.select("windowStart", "subscriberId", "dstIP", "NumRecords", "score", "flag"),
-        run.paths["scored"], f"{out}/_checkpoints/scored", trigger,
-    )
-    outliers = to_outliers(scored).where(F.col("dstIP").isNotNull())
-    run.queries["anomalies"] = start_parquet_sink(
-        outliers, run.paths["anomalies"], f"{out}/_checkpoints/anomalies", trigger, partition_by=["day"]
-    )
+    with state_partitions(messages.sparkSession):
+        run.queries["scored"] = start_parquet_sink(
+            scored.select("windowStart", "subscriberId", "dstIP", "NumRecords", "score", "flag"),
+            run.paths["scored"], f"{out}/_checkpoints/scored", trigger,
+        )
+        outliers = to_outliers(scored).where(F.col("dstIP").isNotNull())
+        run.queries["anomalies"] = start_parquet_sink(
+            outliers, run.paths["anomalies"], f"{out}/_checkpoints/anomalies", trigger, partition_by=["day"]
+        )
     return run
 
 
