@@ -39,3 +39,18 @@ def test_window_loss_matches_its_definition(spark, small):
     assert set(got) == set(expected)
     for k, (n, loss) in expected.items():
         assert got[k][0] == n and abs(got[k][1] - loss) <= 1e-9 * max(1.0, abs(loss))
+
+
+def test_command_line_runner_writes_the_result(spark, small, tmp_path):
+    from flowlens.__main__ import main
+
+    out = str(tmp_path / "late")
+    main(["raw_log.late_arrival_report_job", small, out])
+    written = spark.read.parquet(out)
+    assert written.count() == raw_late(spark, small).count()
+
+
+def raw_late(spark, small):
+    from flowlens.plans import raw_log
+
+    return raw_log.late_arrival_report_job(spark, small)
