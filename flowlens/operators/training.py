@@ -221,12 +221,13 @@ def fold_scaling(model: VAEModel, scale: np.ndarray) -> VAEModel:
 
 
 def training_rows(features: DataFrame) -> DataFrame:
-    """Rows with all nine inputs present, duplicates kept, as doubles."""
+    """Rows with all nine inputs present, duplicates kept, as doubles, with
+    ``_h``, a hash of the whole row."""
     cols = [F.col(c).cast("double").alias(c) for c in MODEL_INPUTS]
     cond = F.lit(True)
     for c in MODEL_INPUTS:
         cond = cond & F.col(c).isNotNull()
-    return features.where(cond).select(*cols)
+    return features.where(cond).select(*cols, F.xxhash64(*[F.col(c) for c in features.columns]).alias("_h"))
 
 
 def fit_vae(
@@ -240,8 +241,9 @@ def fit_vae(
 ) -> FitResult:
     """Train on ``features`` (rows with the nine model inputs) across the cluster.
 
-    Rows are assigned to ``partitions`` partitions by a hash of their values
-    and ordered by it, so a fixed seed and partition count repeat the run.
+    Rows are assigned to ``partitions`` partitions by a hash of all their
+    columns and ordered by it, so a fixed seed and partition count repeat the
+    run on the same input.
     """
     spark = features.sparkSession
     ship_package(spark)
@@ -249,9 +251,11 @@ def fit_vae(
     scale_row = rows.agg(*[F.max(F.abs(c)).alias(c) for c in MODEL_INPUTS]).first()
     scale = np.array([float(scale_row[c] or 0.0) for c in MODEL_INPUTS])
     scale[~np.isfinite(scale) | (scale <= 0)] = 1.0
-    h = F.xxhash64(*[F.col(c) for c in MODEL_INPUTS])
     data = (
-        rows.select(*[(F.col(c) / F.lit(float(s))).alias(c) for c, s in zip(MODEL_INPUTS, scale)], h.alias("_h"))
+        # Partition on a hash of the whole row, not only the nine inputs: rows
+        # with equal statistics but other keys spread over partitions, and
+        # the assignment does not depend on the order rows arrive in.
+        rows.select(*[(F.col(c) / F.lit(float(s))).alias(c) for c, s in zip(MODEL_INPUTS, scale)], "_h")
         .repartition(partitions, "_h")
         .sortWithinPartitions("_h")
         .select(F.spark_partition_id().alias("_p"), *MODEL_INPUTS)
