@@ -118,9 +118,9 @@ def test_approx_sources_within_error(spark, small):
     for r in ex:
         g = got[(r.w, r.subscriberId, r.dstIP)]
         assert g.NumRecords == r.n
-        for est, true in ((g.UniqueIPs, r.ips), (g.UniquePorts, r.ports)):
-            assert (est == 0) == (true == 0)
-            assert abs(est - true) <= max(0.1 * true, 0.5)
+        assert g.UniquePorts == r.ports
+        assert (g.UniqueIPs == 0) == (r.ips == 0)
+        assert abs(g.UniqueIPs - r.ips) <= max(0.1 * r.ips, 0.5)
 
 
 def test_hot_group_rows_are_all_counted(spark):
