@@ -37,11 +37,6 @@ def cut_to_seconds(ts: Column) -> Column:
     return F.date_trunc("second", ts)
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp (the session zone is UTC)."""
-    return F.to_date(ts)
-
-
 def stamp_text(ts: Column) -> Column:
     """Format a timestamp as the ``yyyy-MM-ddTHH:mm:ss`` stamp of the feature store."""
     return F.date_format(ts, STAMP_OUT)

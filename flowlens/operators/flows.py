@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import parse_payloads
 from flowlens.functions.times import cut_to_seconds, seconds_between
-from flowlens.schemas import EVENT_KEYS, RAW_LOG_COLUMNS
+from flowlens.schemas import RAW_LOG_COLUMNS
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -86,7 +86,3 @@ def processing_time(now: datetime | None = None) -> Column:
 def to_raw_log(flows: DataFrame, now: datetime | None = None) -> DataFrame:
     """Shape flow rows (from :func:`to_flows`) as the 15-column raw log row."""
     return flows.withColumn("ProcessingTime", processing_time(now)).select(*RAW_LOG_COLUMNS)
-
-
-def event_columns() -> list[str]:
-    return list(EVENT_KEYS)

@@ -142,10 +142,6 @@ def relu_sql(x: str) -> str:
     return f"(({x}) + abs({x})) * 0.5D"
 
 
-def relu(x: Column) -> Column:
-    return (x + F.abs(x)) * F.lit(0.5)
-
-
 def _batch_norm(u: str, model: VAEModel, prefix: str, i: int) -> str:
     mean = model[f"{prefix}.running_mean"][i]
     var = model[f"{prefix}.running_var"][i]

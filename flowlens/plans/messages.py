@@ -38,11 +38,6 @@ def read_messages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flow_messages").select(*ENVELOPE_COLUMNS)
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Parsed envelopes, every copy kept (dedup later, on fewer columns)."""
-    return parse_messages(messages)
-
-
 def valid_events(messages: DataFrame) -> DataFrame:
     """One row per valid distinct message id: id, the 12 fields as sent, publishTime."""
     out = valid(parse_messages(messages)).select(

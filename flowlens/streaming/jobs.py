@@ -43,7 +43,7 @@ from flowlens.operators.features import (
 from flowlens.operators.flows import parse_lines, parse_messages, to_flows
 from flowlens.operators.scoring import flag_column
 from flowlens.operators.vae import VAEModel, score
-from flowlens.schemas import FEATURE_COLUMNS, RAW_LOG_COLUMNS
+from flowlens.schemas import RAW_LOG_COLUMNS
 
 
 @contextmanager
@@ -283,10 +283,6 @@ def dedup_message_stream(messages: DataFrame, delay: str | int | float = "10 min
     return messages.withWatermark("publish_time", _seconds(delay)).dropDuplicatesWithinWatermark(["message_id"])
 
 
-def feature_columns() -> list[str]:
-    return list(FEATURE_COLUMNS)
-
-
 def run_flag_stream(features: DataFrame, model: VAEModel, threshold: float, out: str, trigger=None) -> StreamRun:
     """Score a stream of stored feature rows; write every scored row under
     ``out/scored`` and the flagged ones to the anomalies table under
