@@ -75,18 +75,24 @@ class VAEModel:
 def load_model(weights: DataFrame, version: int) -> VAEModel:
     """Collect one model version (a fixed 1,051 cells) from the weights table.
 
-    The size is checked before collecting, so a wrong filter cannot pull a
-    large table to the driver.
+    The collect is capped at twice the cell count (copies of a cell are
+    allowed), so a wrong filter cannot pull a large table to the driver.
     """
-    rows = weights.where(F.col("model_version") == F.lit(version)).select(
-        "tensor", "row_idx", "col_idx", "value"
-    ).distinct()
-    n = rows.count()
-    if n != CELLS_PER_MODEL:
-        raise ValueError(f"model version {version} has {n} weight cells, expected {CELLS_PER_MODEL}")
+    # One bounded collect, capped a little above two copies of every cell.
+    rows = (
+        weights.where(F.col("model_version") == F.lit(version))
+        .select("tensor", "row_idx", "col_idx", "value")
+        .limit(2 * CELLS_PER_MODEL + 1)
+        .collect()
+    )
+    cells = {(r["tensor"], r["row_idx"], r["col_idx"]): r["value"] for r in rows}
+    if len(cells) != CELLS_PER_MODEL or len(rows) > 2 * CELLS_PER_MODEL:
+        raise ValueError(f"model version {version} has {len(cells)} weight cells, expected {CELLS_PER_MODEL}")
     arrays = {name: np.full(shape, np.nan) for name, shape in TENSOR_SHAPES.items()}
-    for r in rows.collect():
-        arrays[r["tensor"]][r["row_idx"], r["col_idx"]] = r["value"]
+    for (tensor, i, j), value in cells.items():
+        if tensor not in arrays:
+            raise ValueError(f"model version {version}: unknown tensor {tensor}")
+        arrays[tensor][i, j] = value
     tensors = {}
     for name, arr in arrays.items():
         if np.isnan(arr).any():
