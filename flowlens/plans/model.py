@@ -202,3 +202,20 @@ def outlier_table_load_job(
     into the day-partitioned anomalies table in the outlier schema."""
     out = out or shared_dir(spark, "outliers")
     return write_outliers(flagged_features(spark, root, version), out)
+
+
+def drift_by_day(flagged: DataFrame) -> DataFrame:
+    """Per UTC day of the window: rows, scored rows, mean score and the share
+    of rows flagged, to see when a saved model drifts from the traffic."""
+    return flagged.groupBy(F.to_date("windowStart").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("score").alias("scored"),
+        F.avg("score").alias("mean_score"),
+        (F.sum("flag") / F.count(F.lit(1))).alias("flagged_share"),
+    )
+
+
+@job
+def model_drift_report_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
+    """Daily score level and flagged share under a saved model and its fitted threshold."""
+    return drift_by_day(flagged_features(spark, root, version))

@@ -54,3 +54,13 @@ def raw_late(spark, small):
     from flowlens.plans import raw_log
 
     return raw_log.late_arrival_report_job(spark, small)
+
+
+def test_model_drift_report_adds_up(spark, small):
+    report = model.model_drift_report_job(spark, small)
+    rows = report.agg(F.sum("rows"), F.min("flagged_share"), F.max("flagged_share")).first()
+    assert rows[0] == spark.read.parquet(f"{small}/window_features.parquet").count()
+    assert 0.0 <= rows[1] <= rows[2] <= 1.0
+    flagged = model.flag_rows_job(spark, small).where(F.col("flag") == 1).count()
+    got = report.select(F.sum(F.col("flagged_share") * F.col("rows"))).first()[0]
+    assert abs(got - flagged) < 1e-6
