@@ -15,8 +15,12 @@ import numpy as np
 #: Encoded words that a worker remembers before it starts anew (about 200 MB).
 REMEMBERED = 1_000_000
 
-#: How the vocabulary's own rules split a lower-case ASCII word.
-_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Words of ASCII and West European letters, for which normalising is just taking lower case.
+_SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+#: How the vocabulary's own rules split such a word in lower case.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: The vocabulary writes each byte as a printable character: these bytes as those from U+0100 on.
+_BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordEncoder(dict):
@@ -29,20 +33,19 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenize = self.tokenizer.model.tokenize
         self.pieces: dict[str, bytes] = {}
 
-    def _ids(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable():
+        if _SIMPLE.fullmatch(word):
             out = b""
-            for piece in _ASCII_PIECES.findall(word.lower()):
+            for piece in _PIECES.findall(word.lower()):
                 if (ids := self.pieces.get(piece)) is None:
-                    ids = self.pieces[piece] = self._ids(piece)
+                    tokens = self.tokenize(piece.encode().decode("latin-1").translate(_BYTES))
+                    ids = self.pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
                 out += ids
         else:
-            out = self._ids(word)
+            out = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = out
         return out
 
