@@ -111,7 +111,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False) -> D
 
     long_texts = texts.where(F.length("text") >= length).select("key", "text")
     found = saved(map_batches(long_texts, find, "key long, anchor long, core long, low long, high long"), "anchors")
-    common = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Saved, so that the join shuffles both sides itself and can split a very frequent core.
+    common = saved(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "common")
     runs = found.join(common, "core").groupBy("key").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs"))
     open_texts = saved(long_texts.join(runs, "key"), "texts")
 
@@ -126,6 +127,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False) -> D
         if cut != 1:
             # Unequal runs with a common core part somewhere. Of equal runs, one is enough to compare with.
             parted = equal.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+            parted = saved(parted, f"parted-{level}")
             chosen = equal.join(parted, "core").select("one.*")
             chosen = chosen.groupBy("key").agg(F.collect_set(F.struct("anchor", "low", "high")).alias("runs"))
             runs = open_texts.select("key", "text").dropDuplicates(["key"]).join(chosen, "key")
