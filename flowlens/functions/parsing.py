@@ -105,6 +105,12 @@ def parse_payloads(
     schema = F.col("_schema")
     types_ok = F.coalesce(schema.rlike(_schema_regex(allow_publish_time)), F.lit(False))
     keys_ok = F.coalesce(schema.rlike(_key_regex(allow_publish_time)), F.lit(False))
+    if allow_publish_time:
+        # publishTime may hold any value, whose type can hide a further key: compare the key list itself.
+        allowed = F.array(*(F.lit(k) for k in [*EVENT_KEYS, PUBLISH_TIME_KEY]))
+        extra = F.size(F.array_except(F.json_object_keys(text), allowed)) > 0
+        only_known = ~F.when(schema.contains(f", {PUBLISH_TIME_KEY}: "), F.coalesce(extra, F.lit(True))).otherwise(False)
+        types_ok, keys_ok = types_ok & only_known, keys_ok & only_known
     start = parse_event_time(F.col("startTime"))
     end = parse_event_time(F.col("endTime"))
     json_failure = ~F.col("_utf8") | schema.isNull() | ~F.col("_one") | ~types_ok

@@ -101,35 +101,24 @@ def subscriber_window_features(windowed: DataFrame) -> DataFrame:
     )
 
 
-def port_count(column: str) -> Column:
-    """Exact distinct count of a port column with fixed-size state.
-
-    Ports fit three 32,768-bit bitmaps (values -32,767 to 65,536), so each
-    group holds at most 12 KB however many flows arrive; NULLs are skipped.
-    Values outside that range, which real ports never take, are estimated
-    with a HyperLogLog++ sketch.
-    """
-    bucket = F.bitmap_bucket_number(F.col(column))
-    position = F.bitmap_bit_position(F.col(column))
-    total = F.lit(0).cast("long")
-    for b in (0, 1, 2):
-        total = total + F.bitmap_count(F.bitmap_construct_agg(F.when(bucket == b, position)))
-    outside = F.approx_count_distinct(F.when(~bucket.isin(0, 1, 2), F.col(column)), 0.01)
-    return (total + outside).cast("long")
+def sketched_count(column: str, size: int) -> Column:
+    """Estimated distinct count by a sketch that starts small and grows to ``2 ** size`` registers at most."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), size))
+    return F.coalesce(estimate, F.lit(0)).cast("long")
 
 
-def approx_unique_sources(flows: DataFrame, time_col: str, seconds: int, rsd: float = 0.01) -> DataFrame:
+def approx_unique_sources(flows: DataFrame, time_col: str, seconds: int, size: int = 13) -> DataFrame:
     """Distinct srcIP and srcPort counts per window, subscriber and destination,
-    with state of a fixed size per group however many flows arrive.
+    with state of a bounded size per group however many flows arrive.
 
-    Source addresses are estimated with a HyperLogLog++ sketch (``rsd`` is the
-    relative standard deviation); source ports are counted exactly with
-    fixed-size bitmaps. NULLs are not counted, and a group with no non-null
+    Both are estimated with HyperLogLog sketches of ``2 ** size`` registers (a
+    relative standard error of about 1 % at 13), which are practically exact
+    for small groups. NULLs are not counted, and a group with no non-null
     value gives 0. NumRecords stays exact.
     """
     agg = flows.groupBy(_window(time_col, seconds), "subscriberId", "dstIP").agg(
-        F.approx_count_distinct("srcIP", rsd).cast("long").alias("UniqueIPs"),
-        port_count("srcPort").alias("UniquePorts"),
+        sketched_count("srcIP", size).alias("UniqueIPs"),
+        sketched_count("srcPort", size).alias("UniquePorts"),
         F.count(F.lit(1)).alias("NumRecords"),
     )
     return agg.select(

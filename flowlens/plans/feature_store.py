@@ -195,14 +195,16 @@ def replace_days(new_rows: DataFrame, table: str, first_day: date, last_day: dat
     spark = new_rows.sparkSession
     fresh = with_day(new_rows).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
     fresh = fresh.select(*STORED_FEATURE_COLUMNS, "day")
-    # The days present: at most one row per day in the range.
-    present = {r[0] for r in fresh.select("day").distinct().collect()}
-    insert_day_partitioned(fresh, table, tiebreak="windowEnd", overwrite=True)
-    d = first_day
-    while d <= last_day:
-        if d not in present:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day = DATE'{d.isoformat()}')")
-        d = date.fromordinal(d.toordinal() + 1)
+    # Empty the days first: overwriting a partition with no rows removes its files, dropping it would keep them.
+    fields = [f for f in spark.table(table).schema if f.name != "day"]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    for n in range((last_day - first_day).days + 1):
+        day = date.fromordinal(first_day.toordinal() + n)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{day.isoformat()}') "
+            f"SELECT {nothing} WHERE false"
+        )
+    insert_day_partitioned(fresh, table, tiebreak="windowEnd")
 
 
 def load_store(features: DataFrame, table: str) -> None:

@@ -38,17 +38,20 @@ def clustered(df: DataFrame, tiebreak: str | None = None) -> DataFrame:
     return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
 
 
-def write_day_partitioned(df: DataFrame, path: str, tiebreak: str | None = None, mode: str = "overwrite") -> None:
+def write_day_partitioned(
+    df: DataFrame, path: str, tiebreak: str | None = None, mode: str = "overwrite", whole: bool = False
+) -> None:
     """Write ``df`` (with a ``day`` column) under ``path``, one folder per day.
 
     Overwrites replace only the days present in ``df`` (dynamic partition
     overwrite), so a rerun of some days leaves the others untouched, and each
     day folder is swapped in by the commit protocol: old or new, never half.
+    With ``whole`` the rows are the complete table, and other days go.
     """
     (
         clustered(df, tiebreak)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("day")
         .parquet(path)
     )
@@ -66,6 +69,5 @@ def insert_day_partitioned(df: DataFrame, table: str, tiebreak: str | None = Non
     columns = [c.name for c in spark.catalog.listColumns(table)]
     data = [c for c in columns if c != "day"] + ["day"]
     out = clustered(df.select(*data), tiebreak)
-    if overwrite:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.write.insertInto(table, overwrite=overwrite)
+    writer = out.write.option("partitionOverwriteMode", "dynamic") if overwrite else out.write
+    writer.insertInto(table, overwrite=overwrite)

@@ -76,9 +76,15 @@ def parse_messages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def message_dead_letters_job(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid message payloads, unchanged, with the stage that rejected them."""
-    return dead_letters(read_messages_table(spark, root))
+def message_dead_letters_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write invalid message payloads, unchanged, under ``out/badletters`` by the stage
+    that rejected them; return them read back."""
+    from flowlens.session import shared_dir
+
+    out = out or shared_dir(spark, "message_dead_letters")
+    dead = dead_letters(read_messages_table(spark, root))
+    write_dead_letters(dead, f"{out}/badletters")
+    return spark.read.schema(dead.schema).parquet(f"{out}/badletters").select(*dead.columns)
 
 
 @job
@@ -207,11 +213,12 @@ def validation_report_job(spark: SparkSession, root: str) -> DataFrame:
 # ---- message archive and the Avro backfill -------------------------------------
 
 
-def archive_messages(messages: DataFrame, out: str) -> None:
+def archive_messages(messages: DataFrame, out: str, whole: bool = False) -> None:
     """Write envelopes ``(message_id, data, publish_time)`` as Avro files under
     one folder per UTC publish hour, each message id once.
 
-    Reruns replace only the hours they write (dynamic partition overwrite).
+    Reruns replace only the hours they write (dynamic partition overwrite);
+    with ``whole`` the messages are the complete archive, and other hours go.
     """
     from flowlens.sources.tables import AVRO_FORMAT
 
@@ -224,7 +231,7 @@ def archive_messages(messages: DataFrame, out: str) -> None:
         rows.hint("rebalance", "publish_hour")
         .write.format(AVRO_FORMAT)
         .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("publish_hour")
         .save(out)
     )
@@ -244,7 +251,7 @@ def message_archive_write_job(spark: SparkSession, root: str, out: str | None =
 
 def write_dead_letters(dead: DataFrame, out: str) -> None:
     """Rejected payloads as Parquet under ``out``, one folder per stage."""
-    dead.write.mode("overwrite").partitionBy("stage").parquet(out)
+    dead.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("stage").parquet(out)
 
 
 @job
@@ -266,7 +273,7 @@ def avro_backfill_job(
     from flowlens.sources.tables import read_avro_archive
 
     out = out or shared_dir(spark, "avro_backfill")
-    archive_messages(read_table(spark, root, "flow_messages"), f"{out}/archive")
+    archive_messages(read_table(spark, root, "flow_messages"), f"{out}/archive", whole=True)
     envelopes = read_avro_archive(spark, f"{out}/archive/*/*.avro")
     features = message_features(envelopes, seconds).withColumn("ProcessingTime", processing_time(now))
     keyed = features.withColumn("window", F.date_format("windowStart", "yyyyMMdd'T'HHmmss"))
@@ -275,6 +282,7 @@ def avro_backfill_job(
     (
         keyed.hint("rebalance", "window")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("ignoreNullFields", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .partitionBy("window")

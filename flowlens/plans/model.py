@@ -190,8 +190,10 @@ def write_outliers(flagged: DataFrame, out: str) -> DataFrame:
     rows.where(~required).select(
         F.to_json(F.struct(*OUTLIER_COLUMNS)).alias("value")
     ).write.mode("overwrite").text(f"{out}/badletters")
-    write_day_partitioned(rows.where(required), f"{out}/anomalies", tiebreak="ProcessingTime")
-    return flagged.sparkSession.read.parquet(f"{out}/anomalies").select(*OUTLIER_COLUMNS)
+    write_day_partitioned(rows.where(required), f"{out}/anomalies", tiebreak="ProcessingTime", whole=True)
+    # Read by the declared schema: there may be no flagged row, and so no file.
+    schema = rows.schema
+    return flagged.sparkSession.read.schema(schema).parquet(f"{out}/anomalies").select(*OUTLIER_COLUMNS)
 
 
 @job

@@ -144,9 +144,9 @@ def subscriber_features_job(spark: SparkSession, root: str, seconds: int = 60) -
 
 
 @job
-def approx_unique_sources_job(spark: SparkSession, root: str, seconds: int = 60, rsd: float = 0.01) -> DataFrame:
+def approx_unique_sources_job(spark: SparkSession, root: str, seconds: int = 60, size: int = 13) -> DataFrame:
     """Sketch-based distinct sources per 60 s window, subscriber and destination."""
-    return approx_unique_sources(read_raw_log(spark, root), "publishTime", seconds, rsd)
+    return approx_unique_sources(read_raw_log(spark, root), "publishTime", seconds, size)
 
 
 def late_arrivals(raw: DataFrame, lateness_seconds: float = 120.0) -> DataFrame:

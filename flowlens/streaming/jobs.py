@@ -1,34 +1,24 @@
 """The stream job and its variants.
 
-``run_feature_stream`` is the stream job: one parsed message stream feeds
-three queries, each with its own checkpoint so each can restart alone:
-
-* raw branch: valid events, once per message, appended to the existing raw
-  log table;
-* feature branch: 120 s tumbling windows on publish time, emitted once when
-  the watermark passes the window end, written as JSON lines under
-  ``aggregate/``;
-* dead letters: rejected payloads, once per message, under ``badletters/``
-  partitioned by stage.
-
-Each branch reads the source itself: streaming queries do not share a
-subplan, and separate queries keep the raw and dead-letter outputs free of
-the feature watermark.
-
-Redelivered messages are dropped with ``dropDuplicatesWithinWatermark`` on
-``message_id``: state lives only as long as the watermark delay, so it stays
-bounded on an endless stream. Copies repeat the original's publish time, so a
-copy arriving after the watermark has passed is dropped as late; the same
-holds for the original, which is why the raw and dead-letter branches keep a
-delay of their own (``dedup_delay``), long enough for the publisher's
-reordering, while the feature branch uses the feature delay.
+``run_feature_stream`` is the stream job. It starts two queries over one
+message stream, each with its own checkpoint so each can restart alone:
+
+* landing: each micro-batch is parsed once; valid events are appended to the
+  existing raw log table, and rejected payloads are written under
+  ``badletters/`` by stage. No watermark applies, so a message is kept however
+  late it comes, and a ledger of message ids by publish day keeps redelivered
+  copies out;
+* features: 120 s tumbling windows on publish time, emitted once when the
+  watermark passes the window end, written as JSON lines under ``aggregate/``.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,9 +30,10 @@ from flowlens.operators.features import (
     window_features,
     with_window,
 )
-from flowlens.operators.flows import parse_lines, parse_messages, to_flows
+from flowlens.operators.flows import dedup_messages, parse_lines, parse_messages, to_flows
 from flowlens.operators.scoring import flag_column
 from flowlens.operators.vae import VAEModel, score
+from flowlens.plans.layout import insert_day_partitioned
 from flowlens.schemas import RAW_LOG_COLUMNS
 
 
@@ -110,13 +101,6 @@ def spread_stream(messages: DataFrame, partitions: int | None = None) -> DataFra
     return messages.repartition(n)
 
 
-def valid_flow_stream(messages: DataFrame, delay: str | int | float) -> DataFrame:
-    """Valid distinct events as flow rows, watermarked on full-precision publish time."""
-    parsed = parse_messages(messages.select("message_id", "publish_time", "data"))
-    flows = to_flows(parsed.where(F.col("stage").isNull()))
-    return flows.withWatermark("eventTime", _seconds(delay)).dropDuplicatesWithinWatermark(["message_id"])
-
-
 def windowed_flow_stream(messages: DataFrame, seconds: int, delay: str | int | float) -> DataFrame:
     """Valid flows in their tumbling window, each message once.
 
@@ -143,35 +127,84 @@ def subscriber_feature_stream(messages: DataFrame, seconds: int = 120, delay: st
     return subscriber_window_features(flows)
 
 
-def raw_stream(messages: DataFrame, dedup_delay: str | int | float = "10 minutes") -> DataFrame:
-    """Raw log rows of valid distinct messages; ProcessingTime is the micro-batch time."""
-    flows = valid_flow_stream(messages, dedup_delay)
-    return flows.withColumn("ProcessingTime", F.current_timestamp()).select(*RAW_LOG_COLUMNS)
+def land_batch(batch: DataFrame, number: int, table: str | None, dead_letters: str | None, ledger: str) -> None:
+    """Write the messages of one micro-batch that no earlier one has written.
 
+    ``ledger`` keeps ``message_id`` and publish day of each batch, and only the
+    days of this batch are looked up. The batch's entry is written before its
+    rows and holds their ProcessingTime, so a replay after a failure finds out
+    whether the rows have reached the table. Dead letters have a folder for
+    each batch, which a replay replaces.
+    """
+    spark = batch.sparkSession
+    known = spark.read.schema(LEDGER).option("basePath", ledger).parquet(ledger) if _exists(spark, ledger) else None
+    parsed = parse_messages(batch.select("message_id", "publish_time", "data"))
+    parsed = dedup_messages(parsed.withColumn("day", F.to_date("publish_time")))
+    stamp = None
+    if known is not None:
+        own = known.where(F.col("batch") == number).select("written").first()
+        stamp = own and own.written
+        earlier = known.where(F.col("batch") < number).select("message_id", "day")
+        parsed = parsed.join(earlier, ["message_id", "day"], "left_anti")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replayed = stamp is not None
+        if not replayed:
+            stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+            entry = parsed.select("message_id", F.lit(stamp).cast("timestamp").alias("written"), "day", F.lit(number).alias("batch"))
+            _overwrite(entry, ledger, "parquet", "batch", "day")
+        if dead_letters:
+            rejects = parsed.where(F.col("stage").isNotNull())
+            rejects = rejects.select("message_id", "data", "error", "stage", F.lit(number).alias("batch"))
+            _overwrite(rejects, dead_letters, "parquet", "stage", "batch")
+        if table:
+            rows = to_flows(parsed.where(F.col("stage").isNull()))
+            rows = rows.withColumn("ProcessingTime", F.lit(stamp).cast("timestamp")).select(*RAW_LOG_COLUMNS)
+            rows = rows.withColumn("day", F.to_date("publishTime"))
+            landed = replayed and not spark.table(table).where(F.col("ProcessingTime") == F.lit(stamp)).isEmpty()
+            if not landed:
+                insert_day_partitioned(rows, table, tiebreak="publishTime")
+    finally:
+        parsed.unpersist()
 
-def dead_letter_stream(messages: DataFrame, dedup_delay: str | int | float = "10 minutes") -> DataFrame:
-    parsed = parse_messages(messages.select("message_id", "publish_time", "data"))
-    rejects = parsed.where(F.col("stage").isNotNull()).select("message_id", "publish_time", "data", "stage", "error")
-    return (
-        rejects.withWatermark("publish_time", _seconds(dedup_delay))
-        .dropDuplicatesWithinWatermark(["message_id"])
-        .drop("publish_time")
-    )
+
+LEDGER = "message_id string, written timestamp, batch long, day date"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
-def start_raw_append(messages: DataFrame, table: str, checkpoint: str, dedup_delay="10 minutes", trigger=None) -> StreamingQuery:
-    """Append raw rows to the existing day-partitioned table ``table``.
+def _overwrite(rows: DataFrame, path: str, kind: str, *columns: str) -> None:
+    """Replace just the partitions that ``rows`` has."""
+    writer = rows.write.format(kind).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).save(path)
 
-    Checks that the table exists before starting and fails otherwise.
+
+def start_landing(
+    messages: DataFrame, checkpoint: str, table: str | None = None, dead_letters: str | None = None, trigger=None
+) -> StreamingQuery:
+    """Land a message stream: valid events in ``table``, rejected payloads under ``dead_letters``.
+
+    Either may be left out. Checks that the table exists before starting and
+    fails otherwise. Rows already in the table stay as they are, and batch jobs
+    can go on appending to it.
     """
     spark = messages.sparkSession
-    if not spark.catalog.tableExists(table):
+    if table and not spark.catalog.tableExists(table):
         raise ValueError(f"raw log table {table} does not exist; create it first")
-    rows = raw_stream(messages, dedup_delay).withColumn("day", F.to_date("publishTime"))
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.toTable(table)
+
+    def write(batch: DataFrame, number: int) -> None:
+        land_batch(batch, number, table, dead_letters, f"{checkpoint}-ledger")
+
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def start_raw_append(messages: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Append the raw rows of valid events to the existing table, once for each message."""
+    return start_landing(messages, checkpoint, table=table, trigger=trigger)
 
 
 def start_json_sink(df: DataFrame, path: str, checkpoint: str, trigger=None, partition_by=None) -> StreamingQuery:
@@ -211,12 +244,11 @@ def run_feature_stream(
     *,
     seconds: int = 120,
     delay: str | int | float = 0,
-    dedup_delay: str | int | float = "10 minutes",
     trigger: dict | None = None,
     spread: int | None = None,
     partitions: int | None = None,
 ) -> StreamRun:
-    """Start the stream job's three queries over ``messages`` (a streaming
+    """Start the stream job's two queries over ``messages`` (a streaming
     DataFrame of envelopes). Outputs and checkpoints live under ``out``;
     restarting with the same ``out`` resumes from the checkpoints.
     ``spread`` is passed to :func:`spread_stream`; ``partitions`` sets the
@@ -228,14 +260,12 @@ def run_feature_stream(
     }
     messages = spread_stream(messages, spread)
     with state_partitions(messages.sparkSession, partitions):
-        run.queries["raw"] = start_raw_append(messages, raw_table, f"{out}/_checkpoints/raw", dedup_delay, trigger)
+        run.queries["landing"] = start_landing(
+            messages, f"{out}/_checkpoints/landing", raw_table, run.paths["dead_letters"], trigger
+        )
         run.queries["features"] = start_json_sink(
             feature_stream(messages, seconds, delay), run.paths["features"], f"{out}/_checkpoints/features", trigger
         )
-        run.queries["dead_letters"] = start_parquet_sink(
-            dead_letter_stream(messages, dedup_delay), run.paths["dead_letters"], f"{out}/_checkpoints/dead_letters",
-            trigger, partition_by=["stage"],
-        )
     return run
 
 
