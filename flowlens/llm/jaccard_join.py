@@ -9,7 +9,8 @@ bands, each with its own ``k``; a set also signs in the band of its largest
 possible partner.
 
 Documents that share a signature form families. Only within a family are the
-sets compared exactly, in blocks of bounded size.
+sets compared exactly, in blocks of bounded size; a large family is first divided by
+the sizes of its sets.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ from flowlens.llm.components import components, roots_within
 from flowlens.llm.texts import U, map_batches, mix, shingle_hashes, whole_text, word_hashes
 from flowlens.session import shared_dir
 
-#: Shingles of a block of a family; two blocks are compared at a time.
-BLOCK_SHINGLES = 200_000
+#: Weight of a block of a family, a set counting as its shingles and ``SET_WEIGHT`` more; two blocks are compared at a time.
+BLOCK_WEIGHT = 2_000_000
+SET_WEIGHT = 500
+#: Sets that share a feature, up to which their pairs are counted one by one; for others a matrix product is faster.
+FEW = 48
 
 _SIZES = [1]
 while _SIZES[-1] < 1 << 40:
@@ -94,13 +98,29 @@ def similar_within(left: list[np.ndarray], right: list[np.ndarray] | None, perce
     order = np.argsort(features, kind="stable")
     owner, features = owner[order], features[order]
     split = len(left) if right is not None else len(sets)
-    common = np.zeros((split, len(sets) - split if right is not None else split), np.float32)
-    step = max(64, 4_000_000 // len(sets))
-    for first in range(0, int(shared.sum()), step):
+    second = 0 if right is None else split
+    common = np.zeros((split, len(sets) - second), np.float32)
+
+    each = np.bincount(features)[features] if len(features) else features
+    few_owner, few = owner[each <= FEW], features[each <= FEW]
+    for gap in range(1, FEW):
+        at = np.flatnonzero(few[gap:] == few[:-gap])
+        if not len(at):
+            break
+        i, j = few_owner[at], few_owner[at + gap]  # owners ascend within a feature
+        inside = (i < split) & (j >= second)
+        cells = i[inside] * common.shape[1] + j[inside] - second
+        where, times = np.unique(cells, return_counts=True)
+        common.ravel()[where] += times
+
+    owner, features = owner[each > FEW], features[each > FEW]
+    _, features = np.unique(features, return_inverse=True)
+    step = max(64, 8_000_000 // len(sets))
+    for first in range(0, int(features.max(initial=-1)) + 1, step):
         a, b = np.searchsorted(features, [first, first + step])
         has = np.zeros((len(sets), step), np.float32)
         has[owner[a:b], features[a:b] - first] = 1
-        common += has[:split] @ (has[split:] if right is not None else has).T
+        common += has[:split] @ has[second:].T
     a, b = sizes[:split, None], (sizes[split:] if right is not None else sizes)[None]
     i, j = np.nonzero(100 * common >= percent * (a + b - common))
     return (i, j + split) if right is not None else (i[i < j], j[i < j])
@@ -162,14 +182,21 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
 def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """A spanning forest of the links in each pair of blocks of each family: ``a, b``."""
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    # Similar sets are at most one class of size apart, so a large family is compared class by class:
+    # each part has the sets of one class and of the next smaller one.
+    weight = F.sum(F.col("n") + SET_WEIGHT)
+    large = members.groupBy("family").agg((weight > BLOCK_WEIGHT).alias("large"))
+    size_class = F.floor(F.log("n") / math.log(100 / percent + 1e-9)) if percent < 100 else F.col("n")
+    parts = F.when(F.col("large"), F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(-1).cast("long")))
+    members = members.join(large, "family").withColumn("part", F.explode(parts))
+    blocks = members.groupBy("family", "part").agg(F.ceil(weight / BLOCK_WEIGHT).alias("blocks"))
+    places = members.join(blocks, ["family", "part"]).groupBy("doc_id", "node")
+    places = places.agg(F.collect_list(F.struct("family", "part", "blocks")).alias("places"))
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = shingle_sets(batch["text"].to_pylist(), words)
-        kept = [batch[c] for c in ("node", "family", "blocks")]
-        return pa.RecordBatch.from_arrays(
-            [*kept, pa.array([s.tobytes() for s in found], pa.binary())], ["node", "family", "blocks", "shingles"]
-        )
+        shingles = pa.array([s.tobytes() for s in found], pa.binary())
+        return pa.RecordBatch.from_arrays([batch["node"], batch["places"], shingles], ["node", "places", "shingles"])
 
     def compare(batch: pa.RecordBatch) -> pa.Table | None:
         out = []
@@ -190,12 +217,14 @@ def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> Da
             out.append(pa.table({"a": nodes[hung], "b": nodes[roots[hung]]}))
         return pa.concat_tables(out) if out else None
 
-    chosen = texts.join(members.join(blocks, "family"), "doc_id").select("node", "family", "blocks", "text")
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    placed = map_batches(chosen, sets, "node long, family long, blocks long, shingles binary").withColumn("block", block)
+    chosen = texts.join(places, "doc_id").select("node", "places", "text")
+    place = "places array<struct<family:long,part:long,blocks:long>>"
+    placed = map_batches(chosen, sets, f"node long, {place}, shingles binary")
+    placed = placed.select("node", "shingles", F.inline("places"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     tiles = placed.select("*", other.alias("other")).groupBy(
-        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+        "family", "part", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
     tiles = tiles.agg(F.collect_list(F.struct("node", "block", "shingles")).alias("rows"))
     return map_batches(tiles.where(F.size("rows") > 1), compare, "a long, b long")

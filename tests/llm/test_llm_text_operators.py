@@ -177,11 +177,29 @@ def test_groups_are_those_of_all_pairs(spark, nothing, words, percent):
     assert jaccard_join.group_similar(nothing, words, percent).count() == 0
 
 
+def test_common_elements_are_counted_exactly(monkeypatch):
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 1 << 62, 300).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[rng.random(300) < 0.95], base[:5] + np.uint64(k)])) for k in range(70)]
+    expected = {
+        (i, j)
+        for i in range(70)
+        for j in range(i + 1, 70)
+        if 100 * len(np.intersect1d(sets[i], sets[j])) >= 90 * len(np.union1d(sets[i], sets[j]))
+    }
+    assert 0 < len(expected) < 70 * 69 / 2
+    for few in (2, 48, 100):
+        monkeypatch.setattr(jaccard_join, "FEW", few)
+        assert {*zip(*(x.tolist() for x in jaccard_join.similar_within(sets, None, 90)))} == expected
+        across = {*zip(*(x.tolist() for x in jaccard_join.similar_within(sets[:30], sets[30:], 90)))}
+        assert across == {(i, j) for i, j in expected if i < 30 <= j}
+
+
 def test_large_families_are_compared_block_by_block(spark, monkeypatch):
     base = made_up(11, 200).split()
     texts = [" ".join(base[:k] + ["edit"] + base[k + 1 :]) for k in range(0, 200, 3)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(jaccard_join, "BLOCK_WEIGHT", 12_000)
     rows = jaccard_join.group_similar(docs, 4, 85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_groups(texts, 4, 85)
 
