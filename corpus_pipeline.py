@@ -24,7 +24,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that a model of ``<root>/labels.parquet`` holds to be of low quality."""
     ship_package(configure(spark))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    weights = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = quality.fit(docs, labels)
     return docs.where(quality.scorer(spark, weights)(whole_text()) >= 0.5)
 
 

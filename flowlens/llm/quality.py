@@ -83,15 +83,17 @@ def _sigmoid(x: float) -> float:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(labelled: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Train on ``labelled`` (``doc_id, text`` and a 0 or 1 label), in one task on at most ``rows`` texts.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> np.ndarray:
+    """Train on the texts of at most ``rows`` of the ``labels`` (``doc_id`` and a 0 or 1 label), in one task.
 
-    Rows without a label are left out; without any rows every score is 0.5. The
-    result has a fixed size, whatever the number of texts.
+    Rows without a label or a text are left out; without any, every score is
+    0.5. The result has a fixed size, whatever the number of texts.
     """
-    known = labelled.where(F.col(label).isin(0, 1))
-    known = known.select("doc_id", whole_text().alias("text"), F.col(label).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).coalesce(1)
+    known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    # Chosen before any text is read, so the side that is sent to every task has ``rows`` rows at most.
+    known = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
+    chosen = texts.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []

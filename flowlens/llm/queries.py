@@ -82,7 +82,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents by a model of the labelled ones that are not held out."""
     docs = _table(spark, root, "documents")
     labels = _table(spark, root, "labels").where(~held_out()).select("doc_id", "quality")
-    weights = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = quality.fit(docs, labels)
     scored = quality.score(docs, weights)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -249,11 +249,11 @@ def test_classifier_learns_held_out_texts(spark, nothing):
             text = text.upper().replace(" ", "!! ") if i % 8 else f"w{i} " * 50
         rows.append((i, text, int(not bad)))
     known = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    weights = quality.fit(known.where("doc_id % 3 <> 1"))
+    weights = quality.fit(known, known.where("doc_id % 3 <> 1").select("doc_id", "quality"))
     scores = {r.doc_id: r.score for r in quality.score(known, weights).collect()}
     held = [(i, y) for i, _, y in rows if i % 3 == 1]
     assert sum((scores[i] >= 0.5) == bool(y) for i, y in held) >= 0.97 * len(held)
     odd = spark.createDataFrame([(1, None), (2, ""), (None, "x")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality.score(odd, weights).collect())
-    assert set(quality.fit(nothing.selectExpr("doc_id", "text", "1 as quality"))) == {0.0}
+    assert set(quality.fit(nothing, known)) == set(quality.fit(known, known.where("false"))) == {0.0}
 
