@@ -25,20 +25,27 @@ BITS = 18
 TRAINING_ROWS = 10_000
 EPOCHS = 3
 
+#: Texts whose features are worked out together.
+PORTION = 500
+
 _KIND = np.full(256, 4, U)
 _KIND[65:91], _KIND[97:123], _KIND[48:58], _KIND[128:] = 1, 2, 3, 2
+_CLOSING = np.where(_KIND == 4, np.arange(256), 0).astype(U)
 
 
 def features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text its distinct features and their values; a text without words has none."""
+    for low in range(0, len(texts), PORTION):
+        yield from _features(texts[low : low + PORTION])
+
+
+def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     joined, starts, ends, firsts = word_spans(texts)
     words = hash_spans(joined, starts, ends)
-    kinds = _KIND[joined]
     # Letters and digits at the end of a word count as 0 there, signs as themselves.
-    closing = np.where(kinds == 4, joined, 0).astype(U)
-    last, before = closing[ends - 1], closing[np.maximum(starts, ends - 2)]
+    last, before = _CLOSING[joined[ends - 1]], _CLOSING[joined[np.maximum(starts, ends - 2)]]
     size = np.minimum((ends - starts) // 4, 5).astype(U)
-    shapes = mix(((kinds[starts] * U(8) + size) * U(256) + last) * U(256) + before)
+    shapes = mix(((_KIND[joined[starts]] * U(8) + size) * U(256) + last) * U(256) + before)
     for a, b in zip(firsts, firsts[1:]):
         w, s = words[a:b], shapes[a:b]
         found = [w, mix(w[1:] * U(3) + w[:-1]), s + U(1), mix(mix(s[2:] * U(5) + s[1:-1]) * U(5) + s[:-2])]

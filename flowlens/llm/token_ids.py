@@ -12,8 +12,8 @@ import re
 
 import numpy as np
 
-#: Encoded words that a worker remembers before it starts anew (about 150 MB).
-REMEMBERED = 600_000
+#: Encoded words that a worker remembers before it starts anew (about 100 MB).
+REMEMBERED = 400_000
 
 #: Words of ASCII and West European letters, for which normalising is just taking lower case.
 _SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
