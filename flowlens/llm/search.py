@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.texts import U, map_batches, whole_text, word_hashes
 
 K1, B = 1.2, 0.75
-SHARD_TEXTS = 32_768
+SHARD_TEXTS = 16_384
 #: Queries that one task answers from its shard.
 GROUP_QUERIES = 16_384
 BLOCK_TEXTS = 64
