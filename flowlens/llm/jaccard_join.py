@@ -9,8 +9,11 @@ bands, each with its own ``k``; a set also signs in the band of its largest
 possible partner.
 
 Documents that share a signature form families. Only within a family are the
-sets compared exactly, in blocks of bounded size; a large family is first divided by
-the sizes of its sets.
+sets compared exactly, in blocks of bounded size. Texts that have a passage in
+common can join into a very large family by chance, so such a family is first
+narrowed by sketches: one bit for each cell of the feature domain says whether
+the set has an odd number of elements there. Two sets differ in at least as many
+elements as their sketches differ in bits, so no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from flowlens.session import shared_dir
 #: Weight of a block of a family, a set counting as its shingles and ``SET_WEIGHT`` more; two blocks are compared at a time.
 BLOCK_WEIGHT = 2_000_000
 SET_WEIGHT = 500
+#: Shingles that weigh as much in a sketch as one does in a set.
+SKETCHED = 16
 #: Sets that share a feature, up to which their pairs are counted one by one; for others a matrix product is faster.
 FEW = 48
 
@@ -126,6 +131,45 @@ def similar_within(left: list[np.ndarray], right: list[np.ndarray] | None, perce
     return (i, j + split) if right is not None else (i[i < j], j[i < j])
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The size of a set, then a bit for each cell of the feature domain: whether it has an odd number of elements.
+
+    There are at least two cells for each element, and their number is a power of two.
+    """
+    cells = 64 << (len(shingles) // 32).bit_length()
+    odd = np.bincount((shingles % U(cells)).astype(np.int64), minlength=cells) & 1
+    return np.append(U(len(shingles)), np.packbits(odd.astype(bool)).view(U))
+
+
+def maybe_similar_within(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> tuple[np.ndarray, ...]:
+    """Like ``similar_within`` for sketches: all pairs of similar sets, and few others."""
+    both = left + (right or [])
+    split, second = len(left), 0 if right is None else len(left)
+    sizes, words = np.array([s[0] for s in both], np.float32), min(map(len, both)) - 1
+
+    def folded(bits: np.ndarray) -> np.ndarray:
+        while len(bits) > words:
+            bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+        return bits
+
+    bits = np.stack([folded(s[1:]) for s in both])
+    ones = np.zeros(len(both), np.float32)
+    apart = np.zeros((split, len(both) - second), np.float32)
+    for first in range(0, words, 16):
+        strip = np.ascontiguousarray(bits[:, first : first + 16]).view(np.uint8)
+        strip = np.unpackbits(strip, axis=1).astype(np.float32)
+        ones += strip.sum(axis=1)
+        apart -= 2 * (strip[:split] @ strip[second:].T)
+    apart += ones[:split, None]
+    apart += ones[None, second:]
+    # A little more than the largest difference of similar sets, for rounding.
+    most = sizes * np.float32((100 - percent) / (100 + percent) * 1.0001)
+    apart -= most[:split, None]
+    apart -= most[None, second:]
+    i, j = np.nonzero(apart <= 0.01)
+    return (i, j + split) if right is not None else (i[i < j], j[i < j])
+
+
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that are connected by similarity of their word shingles.
 
@@ -167,7 +211,12 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     first_doc = known.where("node is not null and doc_id is not null").groupBy("node")
     first_doc = first_doc.agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
     members = first_doc.join(families, "node").select("doc_id", "node", "n", F.col("component").alias("family"))
-    links = _links(texts, members, words, percent)
+    weight = F.sum(F.col("n") + SET_WEIGHT)
+    large = members.groupBy("family").agg((weight > BLOCK_WEIGHT).alias("large"))
+    members = members.join(large, "family").checkpoint()
+    narrowed = components(_links(texts, members.where("large"), words, percent, sketches=True))
+    narrowed = members.where("large").drop("family").join(narrowed.withColumnRenamed("component", "family"), "node")
+    links = _links(texts, members.where("not large").unionByName(narrowed), words, percent)
     linked = components(links)
     lowest = linked.join(first_doc, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     # Nodes without links keep their own first document.
@@ -180,22 +229,26 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     )
 
 
-def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """A spanning forest of the links in each pair of blocks of each family: ``a, b``."""
+def _links(texts: DataFrame, members: DataFrame, words: int, percent: int, sketches: bool = False) -> DataFrame:
+    """A spanning forest of the links in each pair of blocks of each family: ``a, b``.
+
+    With ``sketches``, these are the links that the sets' sketches leave possible.
+    """
+    similar = maybe_similar_within if sketches else similar_within
     # Similar sets are at most one class of size apart, so a large family is compared class by class:
     # each part has the sets of one class and of the next smaller one.
-    weight = F.sum(F.col("n") + SET_WEIGHT)
+    weight = F.sum(F.col("n") / (SKETCHED if sketches else 1) + SET_WEIGHT)
     large = members.groupBy("family").agg((weight > BLOCK_WEIGHT).alias("large"))
     size_class = F.floor(F.log("n") / math.log(100 / percent + 1e-9)) if percent < 100 else F.col("n")
     parts = F.when(F.col("large"), F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(-1).cast("long")))
-    members = members.join(large, "family").withColumn("part", F.explode(parts))
+    members = members.drop("large").join(large, "family").withColumn("part", F.explode(parts))
     blocks = members.groupBy("family", "part").agg(F.ceil(weight / BLOCK_WEIGHT).alias("blocks"))
     places = members.join(blocks, ["family", "part"]).groupBy("doc_id", "node")
     places = places.agg(F.collect_list(F.struct("family", "part", "blocks")).alias("places"))
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = shingle_sets(batch["text"].to_pylist(), words)
-        shingles = pa.array([s.tobytes() for s in found], pa.binary())
+        shingles = pa.array([(sketch(s) if sketches else s).tobytes() for s in found], pa.binary())
         return pa.RecordBatch.from_arrays([batch["node"], batch["places"], shingles], ["node", "places", "shingles"])
 
     def compare(batch: pa.RecordBatch) -> pa.Table | None:
@@ -206,9 +259,9 @@ def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> Da
             found = [np.frombuffer(r["shingles"], U) for r in rows]
             split = sum(r["block"] == i for r in rows)
             if row["i"] == row["j"]:
-                a, b = similar_within(found, None, percent)
+                a, b = similar(found, None, percent)
             elif 0 < split < len(rows):
-                a, b = similar_within(found[:split], found[split:], percent)
+                a, b = similar(found[:split], found[split:], percent)
             else:
                 continue
             nodes = np.array([r["node"] for r in rows])

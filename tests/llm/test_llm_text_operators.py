@@ -257,3 +257,22 @@ def test_classifier_learns_held_out_texts(spark, nothing):
     assert all(0 <= r.score <= 1 for r in quality.score(odd, weights).collect())
     assert set(quality.fit(nothing, known)) == set(quality.fit(known, known.where("false"))) == {0.0}
 
+
+def test_sketches_keep_every_similar_pair():
+    random = np.random.default_rng(5)
+    sets = []
+    for size in (1, 3, 31, 32, 400, 3000):
+        base = random.integers(0, 1 << 63, size).astype(np.uint64)
+        for changed in (0.0, 0.05, 0.1, 0.12, 0.5):
+            other = random.integers(0, 1 << 63, int(size * changed)).astype(np.uint64)
+            sets.append(np.unique(np.concatenate([base[len(other) :], other])))
+    sketches = [jaccard_join.sketch(s) for s in sets]
+    for low, high in ((0, 30), (0, 15), (20, 30)):
+        real = {*zip(*(x.tolist() for x in jaccard_join.similar_within(sets[low:high], None, 80)))}
+        kept = {*zip(*(x.tolist() for x in jaccard_join.maybe_similar_within(sketches[low:high], None, 80)))}
+        assert real and real <= kept
+    real = {*zip(*(x.tolist() for x in jaccard_join.similar_within(sets[20:22], sets[22:25], 80)))}
+    kept = jaccard_join.maybe_similar_within(sketches[20:22], sketches[22:25], 80)
+    assert real and real <= {*zip(*(x.tolist() for x in kept))}
+    # Halves in common are not similar, and the sketches tell.
+    assert (0, 4) not in {*zip(*(x.tolist() for x in jaccard_join.maybe_similar_within(sketches[20:25], None, 80)))}
