@@ -1,9 +1,9 @@
 """Distributed training of the 9-20-1 autoencoder.
 
 Each epoch is one Spark job over the cached training rows. The current
-weights and Adam moments are broadcast; every partition shuffles its rows
-with a seeded generator and runs minibatch Adam on them in NumPy
-(``mapInPandas``), starting from the broadcast state; the partitions'
+weights and Adam moments are broadcast; every partition runs minibatch Adam in
+NumPy on its rows as they arrive (``mapInPandas``), each block of them in a
+seeded random order, starting from the broadcast state; the partitions'
 results are then averaged, weighted by row count (local SGD with model
 averaging). Only one parameter vector per partition leaves the executors,
 and it is summed by a Spark aggregation, so the driver receives a single
@@ -21,7 +21,10 @@ inference. One-row batches are skipped: their batch variance is zero.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,6 +38,8 @@ from flowlens.session import ship_package
 BN_MOMENTUM = 0.1
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
+# Rows that one task trains on in an epoch, unless the caller sets the number of partitions.
+PARTITION_ROWS = 500_000
 TRAINABLE = [n for n in TENSOR_SHAPES if "running_" not in n]
 RUNNING = [n for n in TENSOR_SHAPES if "running_" in n]
 
@@ -169,27 +174,44 @@ class TrainState:
         return VAEModel(t)
 
 
+def minibatches(blocks: Iterable[np.ndarray], size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """All rows of the blocks, ``size`` at a time, in a random order within each block.
+
+    Only one block is held at a time; what it leaves over goes with the next one.
+    """
+    rest = None
+    for x in blocks:
+        x = x if rest is None else np.concatenate([rest, x])
+        x = x[rng.permutation(len(x))]
+        full = len(x) - len(x) % size
+        for start in range(0, full, size):
+            yield x[start : start + size]
+        rest = x[full:].copy()
+    if rest is not None and len(rest):
+        yield rest
+
+
 def train_partition(
-    x: np.ndarray, state: TrainState, *, lr: float, batch_size: int, seed: int
-) -> tuple[TrainState, float, int]:
-    """Minibatch Adam over one partition's rows, in a seeded random order.
+    blocks: Iterable[np.ndarray], state: TrainState, *, lr: float, batch_size: int, seed: int
+) -> tuple[TrainState, float, int, int]:
+    """Minibatch Adam over one partition's rows, as they arrive in blocks.
 
-    Returns the new state, the summed minibatch loss and the number of batches.
+    Returns the new state, the summed minibatch loss, the number of minibatches
+    and the number of rows.
     """
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(x))
     w, m, v = state.weights.copy(), state.m.copy(), state.v.copy()
     running = unflatten(state.running, RUNNING)
-    step, total, batches = state.step, 0.0, 0
+    step, total, batches, rows = state.step, 0.0, 0, 0
     b1, b2 = ADAM_BETAS
-    for start in range(0, len(order), batch_size):
-        idx = order[start : start + batch_size]
-        if len(idx) < 2:
+    for x in minibatches(blocks, batch_size, rng):
+        rows += len(x)
+        if len(x) < 2:
             continue
         params = unflatten(w, TRAINABLE)
         params.update(running)
-        eps = rng.standard_normal((len(idx), 1))
-        loss, grads, running = loss_and_grads(params, x[idx], eps)
+        eps = rng.standard_normal((len(x), 1))
+        loss, grads, running = loss_and_grads(params, x, eps)
         gvec = np.concatenate([grads[n].ravel() for n in TRAINABLE])
         step += 1
         m = b1 * m + (1 - b1) * gvec
@@ -199,7 +221,7 @@ def train_partition(
         w = w - lr * mhat / (np.sqrt(vhat) + ADAM_EPS)
         total += float(loss)
         batches += 1
-    return TrainState(w, m, v, np.concatenate([running[n].ravel() for n in RUNNING]), step), total, batches
+    return TrainState(w, m, v, np.concatenate([running[n].ravel() for n in RUNNING]), step), total, batches, rows
 
 
 @dataclass
@@ -234,21 +256,24 @@ def fit_vae(
     features: DataFrame,
     *,
     epochs: int,
-    partitions: int = 8,
+    partitions: int | None = None,
     lr: float = 1e-3,
     batch_size: int = 64,
     seed: int = 7,
 ) -> FitResult:
     """Train on ``features`` (rows with the nine model inputs) across the cluster.
 
-    Rows are assigned to ``partitions`` partitions by a hash of all their
-    columns and ordered by it, so a fixed seed and partition count repeat the
-    run on the same input.
+    Rows are assigned to ``partitions`` partitions (by default one for each
+    ``PARTITION_ROWS`` rows) by a hash of all their columns and ordered by it,
+    so a fixed seed and partition count repeat the run on the same input. A
+    task trains on its rows as they arrive and never holds all of them.
     """
     spark = features.sparkSession
     ship_package(spark)
     rows = training_rows(features)
-    scale_row = rows.agg(*[F.max(F.abs(c)).alias(c) for c in MODEL_INPUTS]).first()
+    largest = [F.max(F.abs(c)).alias(c) for c in MODEL_INPUTS]
+    scale_row = rows.agg(*largest, F.count("*").alias("rows")).first()
+    partitions = partitions or max(1, math.ceil(scale_row["rows"] / PARTITION_ROWS))
     scale = np.array([float(scale_row[c] or 0.0) for c in MODEL_INPUTS])
     scale[~np.isfinite(scale) | (scale <= 0)] = 1.0
     data = (
@@ -271,16 +296,15 @@ def fit_vae(
             bstate = spark.sparkContext.broadcast(state)
 
             def run(batches, bstate=bstate, epoch=epoch):
-                frames = [b for b in batches]
-                if not frames:
+                batches = iter(batches)
+                first = next(batches, None)
+                if first is None:
                     return
-                pdf = pd.concat(frames)
-                part = int(pdf["_p"].iloc[0])
-                x = pdf[MODEL_INPUTS].to_numpy(dtype=float)
-                st, total, nb = train_partition(
-                    x, bstate.value, lr=lr, batch_size=batch_size, seed=seed * 1_000_003 + epoch * 1009 + part
+                part = int(first["_p"].iloc[0])
+                blocks = (b[MODEL_INPUTS].to_numpy(dtype=float) for b in chain([first], batches))
+                st, total, nb, n = train_partition(
+                    blocks, bstate.value, lr=lr, batch_size=batch_size, seed=seed * 1_000_003 + epoch * 1009 + part
                 )
-                n = float(len(x))
                 # Weighted state, then the partition's row count, loss sum and batch count.
                 vec = np.concatenate([np.concatenate([st.weights, st.m, st.v, st.running]) * n, [n, total, nb, 1.0]])
                 yield pd.DataFrame({"p": [part], "vec": [vec.tolist()]})

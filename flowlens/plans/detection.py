@@ -35,7 +35,7 @@ def save_artifact(spark: SparkSession, fit: FitResult, out: str, threshold: floa
 
 @job
 def vae_fit_job(
-    spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS, partitions: int = 8, seed: int = 7,
+    spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS, partitions: int | None = None, seed: int = 7,
     out: str | None = None,
 ) -> DataFrame:
     """Train on the archived window features; save the model; return (epoch, loss)."""
@@ -47,7 +47,7 @@ def vae_fit_job(
 
 @job
 def detect_anomalies_job(
-    spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS, partitions: int = 8, seed: int = 7,
+    spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS, partitions: int | None = None, seed: int = 7,
     out: str | None = None,
 ) -> DataFrame:
     """Train, score every row, fit mean + 3 sd, flag, and load flagged rows

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.times import stamp_text
-from flowlens.operators.joins import broadcast_if_small
 from flowlens.plans.layout import create_day_table, insert_day_partitioned, write_day_partitioned
 from flowlens.plans.messages import message_features, read_messages_table
 from flowlens.schemas import MODEL_INPUTS, STORED_FEATURE_COLUMNS, STORED_FEATURES
@@ -175,9 +174,9 @@ def upsert_features(new_rows: DataFrame, table: str) -> None:
     # The new rows are fixed once in the shared folder: the day check and the
     # merge below both read them, and recomputing features twice would cost more.
     fresh = with_day(new_rows).select(*STORED_FEATURE_COLUMNS, "day").checkpoint(eager=True)
-    # The days touched: a short list, broadcast so that old rows are not
-    # shuffled by day (one task per day) and the table scan is pruned to them.
-    days = broadcast_if_small(fresh.select("day").distinct(), limit=100_000)
+    # The days touched, one row for each calendar day: broadcast so that old rows are
+    # not shuffled by day (one task per day) and the table scan is pruned to them.
+    days = F.broadcast(fresh.select("day").distinct())
     old = spark.table(table).join(days, "day", "left_semi")
     keys = fresh.select(*[F.col(k).alias(f"_k_{k}") for k in MERGE_KEY], F.col("day").alias("_k_day"))
     cond = [old["day"] == keys["_k_day"]] + [old[k].eqNullSafe(keys[f"_k_{k}"]) for k in MERGE_KEY]

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.times import EVENT_TIME_OUT, seconds_between
-from flowlens.operators.joins import broadcast_if_small
 from flowlens.operators.features import approx_unique_sources, flow_features, subscriber_features
 from flowlens.plans.layout import create_day_table, insert_day_partitioned, write_day_partitioned
 from flowlens.plans.messages import raw_log_rows, read_messages_table
@@ -198,7 +197,8 @@ def raw_log_reason() -> Column:
     null; ``protocol``: not one of the emitted name and number pairs.
     """
     diff = seconds_between(F.col("startTime"), F.col("endTime"))
-    duration_bad = F.coalesce(F.abs(F.col("duration") - diff) > F.lit(1e-6), F.lit(True))
+    # In whole microseconds: as fractions of a second, a gap of exactly 1 µs may come out larger.
+    duration_bad = F.coalesce(F.abs(F.round((F.col("duration") - diff) * 1e6, 3)) > 1, F.lit(True))
     return (
         F.when(F.col("subscriberId").isNull() | F.col("subscriberId").rlike(r"(?U)^\s*$"), "required")
         .when(
@@ -288,9 +288,8 @@ def inject_anomalies_job(spark: SparkSession, root: str, factor: int = 20) -> Da
     """Label the raw flows of subscribers that have an anomalous traffic session.
 
     The subscriber set is derived from ``traffic_sessions`` (event_type not
-    exactly ``normal``). It is joined, not collected: broadcast after a row
-    count check, or shuffled (with adaptive skew splitting of a busy
-    subscriber) when it is too large.
+    exactly ``normal``). It is joined, not collected; adaptive execution
+    broadcasts it if it is small and splits a busy subscriber if not.
     """
     raw = read_raw_log(spark, root)
     chosen = (
@@ -300,7 +299,7 @@ def inject_anomalies_job(spark: SparkSession, root: str, factor: int = 20) -> Da
         .distinct()
         .withColumn("_hit", F.lit(True))
     )
-    joined = raw.join(broadcast_if_small(chosen), raw["subscriberId"] == chosen["_sub"], "left")
+    joined = raw.join(chosen, raw["subscriberId"] == chosen["_sub"], "left")
     return inject_anomalies(joined, F.col("_hit"), factor)
 
 
@@ -359,7 +358,7 @@ def create_raw_log_table(spark: SparkSession, name: str, location: str) -> None:
 DESTINATION_HOTSPOTS_SQL = """
 WITH m AS (
   SELECT make_timestamp((epoch_us(publishTime) // 60000000) * 60000000) AS windowStart, dstIP,
-         count(*) AS flows, sum(txBytes) + sum(rxBytes) AS bytes
+         count(*) AS flows, coalesce(sum(txBytes), 0) + coalesce(sum(rxBytes), 0) AS bytes
   FROM flow_log WHERE publishTime IS NOT NULL GROUP BY 1, 2
 )
 SELECT windowStart, dstIP, flows, bytes, flows / sum(flows) OVER (PARTITION BY windowStart) AS flow_share
@@ -378,18 +377,16 @@ def destination_hotspots(raw: DataFrame, seconds: int = 60) -> DataFrame:
     of that minute's flows, to watch the busiest destinations.
 
     Flows are first aggregated per minute and destination (partial before the
-    shuffle); the share is a window over those aggregates, at most one row per
-    destination in each minute's partition.
+    shuffle), and those rows again per minute, so that no task gathers all
+    destinations of a busy minute. Missing byte counts add nothing.
     """
-    from pyspark.sql import Window
-
     per = (
         raw.where(F.col("publishTime").isNotNull())
         .groupBy(F.window("publishTime", f"{int(seconds)} seconds").start.alias("windowStart"), "dstIP")
-        .agg(F.count(F.lit(1)).alias("flows"), (F.sum("txBytes") + F.sum("rxBytes")).alias("bytes"))
+        .agg(F.count(F.lit(1)).alias("flows"), (F.coalesce(F.sum("txBytes"), F.lit(0)) + F.coalesce(F.sum("rxBytes"), F.lit(0))).alias("bytes"))
     )
-    minute = Window.partitionBy("windowStart")
-    return per.withColumn("flow_share", F.col("flows") / F.sum("flows").over(minute))
+    minutes = per.groupBy("windowStart").agg(F.sum("flows").alias("_all"))
+    return per.join(minutes, "windowStart").withColumn("flow_share", F.col("flows") / F.col("_all")).drop("_all")
 
 
 @job

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.features import flow_features
-from flowlens.operators.joins import broadcast_if_small
 from flowlens.schemas import PROTOCOLS, TCP_FLAGS
 from flowlens.session import job
 from flowlens.sources.tables import read_table
@@ -54,8 +53,7 @@ def synth_flows(sessions: DataFrame, pool: DataFrame, seed: int = DEFAULT_SEED)
     """Generated, labelled flow events: one row per event.
 
     ``pool`` is the destination pool ``(dst_id, dstIP)`` with ids 1..N, a
-    fixed-size table (10,000 addresses). It is broadcast after a row-count
-    check, so a busy destination never funnels its events into one task.
+    fixed-size table (10,000 addresses), which Spark broadcasts by its size.
     """
     pool_size = pool.agg(F.max("dst_id")).first()[0]
     sid = F.col("session_id")
@@ -94,7 +92,7 @@ def synth_flows(sessions: DataFrame, pool: DataFrame, seed: int = DEFAULT_SEED)
         draw(seed, sid, ev, "publish").alias("_pub"),
         ev.alias("event"),
     ).withColumn("endTime", F.timestamp_seconds(F.unix_seconds("startTime") + F.col("_lag_s")))
-    joined = flows.join(broadcast_if_small(pool.select("dst_id", "dstIP")), "dst_id", "left")
+    joined = flows.join(pool.select("dst_id", "dstIP"), "dst_id", "left")
     return joined.select(
         "session_id", "event", "subscriberId", "srcIP", "srcPort", "dstIP", "dstPort", "txBytes", "rxBytes",
         "startTime", "endTime",

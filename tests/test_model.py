@@ -116,6 +116,23 @@ def test_gradients_match_finite_differences():
             assert num == pytest.approx(g[name][idx], rel=1e-4, abs=1e-7), name
 
 
+def test_minibatches_take_every_row_and_hold_one_block():
+    blocks = [np.arange(a, b, dtype=float)[:, None] for a, b in ((0, 10), (10, 13), (13, 13), (13, 30))]
+    read = []
+
+    def arriving():
+        for block in blocks:
+            read.append(len(block))
+            yield block
+
+    found = []
+    for x in tr.minibatches(arriving(), 4, np.random.default_rng(1)):
+        found.append(x[:, 0])
+        assert sum(read[:-1]) - sum(map(len, found)) < 4  # earlier blocks are used up, but for a rest
+    assert sorted(np.concatenate(found)) == list(range(30))
+    assert [len(x) for x in found] == [4] * 7 + [2]
+
+
 def test_fit_learns_and_ranks_injected_higher(spark, small):
     wf = spark.read.parquet(f"{small}/window_features.parquet")
     fit = tr.fit_vae(wf, epochs=8, partitions=2, seed=3)
