@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.components import components, roots_within
@@ -76,11 +77,10 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         for deal in itertools.count():
             seed = mix(np.array([band * 1_000_003 + deal], U))[0]
             dealt = mix(shingles ^ seed)
-            cell = ((dealt >> U(32)) % U(groups) * U(3) + (dealt & U(0xFFFFFFFF)) % U(3)).astype(np.int64)
+            cell = ((dealt >> U(32)) * U(3 * groups) >> U(32)).view(np.int64)
             counts = np.bincount(cell, minlength=3 * groups)
-            order, full = np.argsort(cell, kind="stable"), np.flatnonzero(counts)
             sums = np.zeros(3 * groups, U)
-            sums[full] = np.add.reduceat(mix(dealt + U(1))[order], (np.cumsum(counts) - counts)[full])
+            np.add.at(sums, cell, dealt)
             sums, counts = sums.reshape(-1, 3), counts.reshape(-1, 3)
             left = counts.sum(axis=1, keepdims=True) - counts
             values = mix(sums.sum(axis=1, keepdims=True, dtype=U) - sums + seed)
@@ -170,6 +170,17 @@ def maybe_similar_within(left: list[np.ndarray], right: list[np.ndarray] | None,
     return (i, j + split) if right is not None else (i[i < j], j[i < j])
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` of different nodes next to each other in rows sorted by signature."""
+    last = [np.zeros(0, np.int64)] * 2
+    for batch in batches:
+        signature, node = (np.append(end, batch[c].to_numpy()) for end, c in zip(last, ("signature", "node")))
+        same = (signature[1:] == signature[:-1]) & (node[1:] != node[:-1])
+        a, b = node[1:][same], node[:-1][same]
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        last = [signature[-1:], node[-1:]]
+
+
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that are connected by similarity of their word shingles.
 
@@ -202,10 +213,10 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     map_batches(texts, sizes, "doc_id long, n long, node long").write.parquet(path)
     known = spark.read.parquet(path)
 
-    # Copies of a text in one batch sign once; the bucket's first node stands for the bucket.
-    bucket = Window.partitionBy("signature").orderBy("node")
-    buckets = map_batches(texts.where("doc_id is not null"), signed, "signature long, node long")
-    pairs = buckets.select(F.col("node").alias("a"), F.first("node").over(bucket).alias("b")).where("a <> b")
+    # Copies of a text in one batch sign once. Sorted by signature, each node is linked with the one before it.
+    signs = map_batches(texts.where("doc_id is not null"), signed, "signature long, node long")
+    signs = signs.repartition("signature").sortWithinPartitions("signature")
+    pairs = signs.mapInArrow(_neighbours, "a long, b long")
     families = components(pairs)
 
     first_doc = known.where("node is not null and doc_id is not null").groupBy("node")
