@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import scoring
+from flowlens.operators.features import window_features, with_window
 from flowlens.operators.training import FitResult, fit_vae
-from flowlens.operators.vae import model_rows, score
-from flowlens.plans.model import KEYS, read_window_features, write_outliers
+from flowlens.operators.vae import load_model, model_rows, score
+from flowlens.plans.messages import avro_backfill_job
+from flowlens.plans.model import (
+    DEFAULT_VERSION,
+    KEYS,
+    read_weights,
+    read_window_features,
+    scored_features,
+    write_outliers,
+)
+from flowlens.plans.raw_log import read_raw_log
 from flowlens.schemas import MODEL_INPUTS
 from flowlens.session import job, shared_dir
+from flowlens.sources.tables import read_features
 
 DEFAULT_EPOCHS = 20
 TRAINED_VERSION = 1
@@ -64,3 +75,54 @@ def detect_anomalies_job(
     flagged = scoring.flag(scored, t.threshold)
     write_outliers(flagged, out)
     return flagged.select(*KEYS, "score", F.lit(t.threshold).cast("double").alias("threshold"), "flag")
+
+
+@job
+def archive_detection_job(
+    spark: SparkSession, root: str, version: int = DEFAULT_VERSION, out: str | None = None
+) -> DataFrame:
+    """Detect anomalies in feature files made from an archive of messages.
+
+    The backfill writes the feature files (one folder per window) and the
+    rejected payloads under ``out``. The files are read back by pattern,
+    scored with a saved model version and flagged against the threshold of the
+    archived window features. Flagged rows go to ``out/detected/anomalies``. A
+    rerun into the same folder replaces all of it. Returns every feature row's
+    keys, NumRecords, score and flag.
+    """
+    out = out or shared_dir(spark, "archive_detection")
+    avro_backfill_job(spark, root, out)
+    # The pattern also matches the marker of a finished write, so an archive without valid messages is no error.
+    features = read_features(spark, f"{out}/aggregate/*", stored=True)
+    threshold = scoring.fit_threshold(scored_features(spark, root, version)).threshold
+    flagged = scoring.flag(score(features, load_model(read_weights(spark, root), version)), threshold)
+    write_outliers(flagged, f"{out}/detected")
+    return flagged.select(*KEYS, "NumRecords", "score", "flag")
+
+
+@job
+def anomaly_flow_trace_job(spark: SparkSession, root: str, version: int = DEFAULT_VERSION) -> DataFrame:
+    """The raw flows behind each anomaly, with the window and score of the feature row they belong to.
+
+    Features of the raw log are flagged against the threshold of the archived
+    window features. Every flow of a flagged row is returned, repeated ones
+    too. A null ``dstIP`` is a destination of its own.
+    """
+    flows = with_window(read_raw_log(spark, root).where(F.col("publishTime").isNotNull()), "publishTime", 60)
+    threshold = scoring.fit_threshold(scored_features(spark, root, version)).threshold
+    flagged = scoring.flag(score(window_features(flows), load_model(read_weights(spark, root), version)), threshold)
+    found = flagged.where("flag = 1").select(
+        "windowStart", F.col("subscriberId").alias("_subscriber"), F.col("dstIP").alias("_destination"), "score"
+    )
+    flows = flows.withColumn("_start", F.col("window.start"))
+    same = (
+        (F.col("_start") == F.col("windowStart"))
+        & (F.col("subscriberId") == F.col("_subscriber"))
+        & F.col("dstIP").eqNullSafe(F.col("_destination"))
+    )
+    keys = ["windowStart", "subscriberId", "dstIP", "score"]
+    rest = [
+        "srcIP", "srcPort", "dstPort", "txBytes", "rxBytes", "startTime", "endTime", "duration", "publishTime",
+        "tcpFlag", "protocolName", "protocolNumber",
+    ]
+    return flows.join(found, same).select(*keys, *rest)

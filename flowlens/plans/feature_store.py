@@ -226,3 +226,40 @@ def features_day_backfill_job(
     overwrite only those days of the store ``table``; return the store."""
     replace_days(new_store_rows(spark, root, run_time), table, first_day, last_day)
     return spark.table(table).select(*STORED_FEATURE_COLUMNS)
+
+
+def input_ranges(features: DataFrame) -> DataFrame:
+    """The smallest and largest value of each model input: ``input, low, high``, one row each."""
+    pairs = [
+        F.struct(F.lit(c).alias("input"), F.min(c).cast("double").alias("low"), F.max(c).cast("double").alias("high"))
+        for c in MODEL_INPUTS
+    ]
+    return features.agg(F.array(*pairs).alias("ranges")).select(F.inline("ranges"))
+
+
+def normalize(features: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Row keys, label and the model inputs as ``s1`` .. ``s9``, each scaled by its range to 0 to 1.
+
+    ``ranges`` are those of :func:`input_ranges`, one row for each input. An
+    input that has only one value becomes 0.
+    """
+    found = {r.input: r for r in ranges.collect()}
+    scaled = []
+    for i, c in enumerate(MODEL_INPUTS):
+        low, high = F.lit(found[c].low).cast("double"), F.lit(found[c].high).cast("double")
+        value = F.when(high == low, 0.0).otherwise((F.col(c).cast("double") - low) / F.nullif(high - low, F.lit(0.0)))
+        scaled.append(value.alias(f"s{i + 1}"))
+    return features.select(*MERGE_KEY, "injected", *scaled)
+
+
+@job
+def feature_normalization_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Scale the model inputs of the distinct, clean archived features to 0 to 1.
+
+    The ranges are saved under ``out/ranges``, where scoring jobs can read them
+    and pass them to :func:`normalize`.
+    """
+    out = out or shared_dir(spark, "feature_normalization")
+    clean = read_window_features(spark, root).select(*STORED_FEATURE_COLUMNS).where(feature_reason().isNull())
+    input_ranges(clean).write.mode("overwrite").parquet(f"{out}/ranges")
+    return normalize(dedup_features(clean), spark.read.parquet(f"{out}/ranges"))

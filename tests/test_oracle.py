@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from flowlens.plans import feature_store, messages, model, raw_log
+from flowlens.plans import feature_store, messages, model, monitoring, raw_log
 
 TABLES = ["flow_messages", "flow_log", "window_features", "traffic_sessions"]
 
@@ -23,6 +23,8 @@ CASES = [
     (feature_store.feature_dedup_job, feature_store.FEATURE_DEDUP_SQL),
     (model.model_inputs_job, model.MODEL_INPUTS_SQL),
     (messages.message_dedup_job, messages.MESSAGE_DEDUP_SQL),
+    (monitoring.late_drops_job, monitoring.LATE_DROPS_SQL),
+    (monitoring.protocol_flag_usage_job, monitoring.PROTOCOL_FLAG_USAGE_SQL),
 ]
 
 
