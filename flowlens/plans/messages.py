@@ -23,7 +23,7 @@ from flowlens.operators.flows import (
 )
 from flowlens.plans.layout import insert_day_partitioned
 from flowlens.schemas import EVENT_KEYS, RAW_LOG_COLUMNS
-from flowlens.session import job
+from flowlens.session import job, shared_dir
 from flowlens.sources.tables import read_table
 
 ENVELOPE_COLUMNS = ("message_id", "publish_time", "data")
@@ -79,7 +79,6 @@ def parse_messages_job(spark: SparkSession, root: str) -> DataFrame:
 def message_dead_letters_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write invalid message payloads, unchanged, under ``out/badletters`` by the stage
     that rejected them; return them read back."""
-    from flowlens.session import shared_dir
 
     out = out or shared_dir(spark, "message_dead_letters")
     dead = dead_letters(read_messages_table(spark, root))
@@ -140,15 +139,18 @@ def append_raw_log(rows: DataFrame, table: str) -> DataFrame:
 
 
 @job
-def raw_log_load_job(spark: SparkSession, root: str, table: str, now: datetime | None = None) -> DataFrame:
+def raw_log_load_job(
+    spark: SparkSession, root: str, table: str, now: datetime | None = None, out: str | None = None
+) -> DataFrame:
     """Append each valid message event, shaped as a raw log row, to ``table``.
 
+    Rows that the table does not accept are written under ``out/badletters``.
     Returns the rows this run appended, read back from the table. The run's
     ProcessingTime is fixed once on the driver so it is one value for the run.
     """
     stamp = now or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     rows = raw_log_rows(read_messages_table(spark, root), stamp)
-    append_raw_log(rows, table)
+    write_dead_letters(append_raw_log(rows, table), f"{out or shared_dir(spark, 'raw_log_load')}/badletters")
     return spark.table(table).where(F.col("ProcessingTime") == F.lit(stamp)).select(*RAW_LOG_COLUMNS)
 
 
@@ -242,7 +244,6 @@ def message_archive_write_job(spark: SparkSession, root: str, out: str | None =
     """Archive message envelopes as Avro by publish hour; return the archive read
     back by file pattern."""
     from flowlens.sources.tables import read_avro_archive
-    from flowlens.session import shared_dir
 
     out = out or shared_dir(spark, "message_archive")
     archive_messages(read_table(spark, root, "flow_messages"), out)
@@ -269,7 +270,6 @@ def avro_backfill_job(
 
     from flowlens.operators.flows import processing_time
     from flowlens.schemas import FEATURES
-    from flowlens.session import shared_dir
     from flowlens.sources.tables import read_avro_archive
 
     out = out or shared_dir(spark, "avro_backfill")

@@ -97,3 +97,14 @@ def test_emptied_days_stay_empty(spark, small):
     feature_store.load_store(features.where(F.to_date("windowStart") == F.lit(day)).limit(1), table)
     assert spark.table(table).count() == others + 1
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_rows_the_raw_log_refuses_are_written_apart(spark, small, tmp_path, monkeypatch):
+    rows = messages.raw_log_rows(messages.read_messages_table(spark, small), NOON).limit(5).cache()
+    # Made up for the test: one more event, without a subscriber.
+    lost = rows.limit(1).withColumn("subscriberId", F.lit(None).cast("string"))
+    monkeypatch.setattr(messages, "raw_log_rows", lambda *_: rows.unionByName(lost))
+    create_raw_log_table(spark, "raw_log_refusals", f"{tmp_path}/table")
+    loaded = messages.raw_log_load_job(spark, small, "raw_log_refusals", NOON, str(tmp_path))
+    assert loaded.count() == 5
+    assert [r.stage for r in spark.read.parquet(f"{tmp_path}/badletters").collect()] == ["row"]
