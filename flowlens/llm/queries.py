@@ -56,8 +56,8 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
 
 @job
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Find the licence notices in all documents."""
-    return licenses.scan(_table(spark, root, "documents"), licenses.NOTICES)
+    """Find the notices, file headers and full texts of common licences in all documents."""
+    return licenses.scan(_table(spark, root, "documents"), licenses.known_notices())
 
 
 @job

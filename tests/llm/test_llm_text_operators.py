@@ -217,6 +217,25 @@ def test_notices_are_found_where_they_stand(docs, spark, nothing):
     assert licenses.scan(nothing, licenses.NOTICES).count() == 0 and licenses.scan(docs, {}).count() == 0
 
 
+def test_licences_are_found_in_any_usual_wording(spark):
+    known = licenses.known_notices()
+    full = {name: max(known[name], key=len) for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0")}
+    header = "# " + known["Apache-2.0"][-2].replace(". ", ".\n#\n# ")
+    gnu = """/* This program is free software; you can redistribute it and/or modify
+     * it under the terms of the GNU General Public License as published by
+     * the Free Software Foundation; either version 2 of the License, or later. */"""
+    short = ["Released under the MIT License", "(distributed under the MIT license)", "// SPDX-License-Identifier: MIT"]
+    texts = [(n, f"{BASE}\n{t}\n{BASE}") for n, t in [*full.items(), ("Apache-2.0", header), ("GPL-2.0", gnu), *(("MIT", t) for t in short)]]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    rows = licenses.scan(docs, known).collect()
+    for i, (name, text) in enumerate(texts):
+        (row,) = (r for r in rows if r.doc_id == i and r.notice == name)
+        assert row.containment >= 0.8 and row.low >= len(BASE) and row.high <= len(text.encode()) - len(BASE)
+        if i < len(full):
+            assert row.high - row.low > 0.9 * len(full[name].strip().encode())
+    assert not [r for r in rows if r.notice == "GPL-3.0" and texts[r.doc_id][1].find(gnu) >= 0]
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_search_equals_scoring_every_text(spark, nothing, monkeypatch, k):
     monkeypatch.setattr(search, "SHARD_TEXTS", 150)
