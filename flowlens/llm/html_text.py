@@ -28,13 +28,22 @@ LABELLED_PAGES = 2_000
 RAW = "script style textarea title noscript iframe template".split()
 #: Elements that are never part of an article.
 DROPPED = {*RAW, *"head nav footer aside form button select svg canvas audio video object menu dialog".split()}
-#: Words in an element's class, id or role that mark notices, adverts, menus and comments.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
+_MARK = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
     r"|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|related"
-    r"|replies|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+    r"|replies|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)"
 )
+_PART = (
+    r"(?:area|articles|bar|bottom|box|buttons?|container|form|global|header|icons?|inner|left|links|list|main|overlay"
+    r"|page|posts|primary|right|secondary|signup|site|slot|thread|top|unit|wrap|wrapper)"
+)
+#: Whole names (a class, id or role) of notices, adverts, menus and comments. One word of a name says
+#: little: "share-buttons" is no text, "share-price" is.
+MARKS = re.compile(rf"(?:{_PART}[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_PART}))*", re.I)
+#: Ids are also targets of links to parts of a text, so they count on these elements only, and not in an article.
+BOXES = {"div", "ul", "ol", "table"}
+#: Ids of the comments of readers, which often stand in the article.
+COMMENTS = re.compile(r"(?:comments|disqus)(?:[_-](?:area|container|list|thread|wrapper))?", re.I)
 #: Elements that stand within a line of text; all others begin and end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -49,10 +58,23 @@ _TOKEN = re.compile(
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)(?:>|$)""",
     re.I | re.S,
 )
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_MARKED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none""", re.I)
 
 
+def _marked(name: str, rest: str, around: list[tuple[str, bool]]) -> bool:
+    """Whether an element's class, role or id says that it is a notice, advert, menu or comment."""
+    names = {kind.lower(): value.strip("\"'").split() for kind, value in _MARKED.findall(rest)}
+    if any(MARKS.fullmatch(n) for kind in ("class", "role") for n in names.get(kind, ())):
+        return True
+    found = " ".join(names.get("id", ()))
+    if COMMENTS.fullmatch(found):
+        return name == "section" or name in BOXES
+    if name not in BOXES or not MARKS.fullmatch(found):
+        return False
+    return "section" not in names.get("class", ()) and not any(n in ("article", "main") for n, _ in around)
+
+
 def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
     """(text, element, in an article element) of each block outside the dropped elements, in page order.
 
@@ -91,8 +113,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
                 if name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
                     stack.pop()
                 dropped = bool(stack) and stack[-1][1]
-            marks = " ".join(m.strip("\"'") for m in _MARKED.findall(token["rest"]))
-            drop = dropped or name in DROPPED or bool(MARKS.search(marks)) or bool(_HIDDEN.search(token["rest"]))
+            drop = dropped or name in DROPPED or _marked(name, token["rest"], stack) or bool(_HIDDEN.search(token["rest"]))
             # A page's own body or article may carry such a mark for its layout.
             stack.append((name, drop and (dropped or name not in ("html", "body", "article", "main"))))
     if not (stack and stack[-1][1]):

@@ -27,6 +27,16 @@ def test_articles_are_extracted_whole(spark):
     assert html_text.fit_weights(df.where("false")) == {"word": 1.0}
 
 
+def test_names_with_a_word_of_menus_keep_their_text():
+    kept = """<h2 id="social-impact">One</h2><section id="related-work"><h3 id=search>two</h3><p class="share-price">three</p></section>
+    <section id="navigation">four</section><p id="menu">five</p><div class="section" id="cookies">six</div><b data-role="search">seven</b>"""
+    gone = """<div class="wide share-buttons">no</div><ul class="related-posts"><li>no</ul><div role="navigation">no</div>
+    <p class="ad">no</p><div class="cookie-notice">no</div><div id="comments">no</div>"""
+    for page in (f"<article>{kept}{gone}</article>", f"<body>{kept}{gone}<div id='main-menu'>no</div></body>"):
+        assert " ".join(text for text, _, _ in html_text.blocks(page)) == "One two three four five six seven"
+    assert [t for t, _, _ in html_text.blocks("<main><div id='search'>Search</div></main>")] == ["Search"]
+
+
 def test_links_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_links, "BLOCK_ROWS", 60)
     rng = np.random.default_rng(1)
