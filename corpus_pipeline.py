@@ -18,6 +18,8 @@ from flowlens.session import configure, shared_dir, ship_package
 
 #: Bytes from which a repeated passage is cut: about fifty words are 250 to 350 bytes.
 PASSAGE_BYTES = 240
+#: Words from which it is cut even if they are so short that they take fewer bytes.
+PASSAGE_WORDS = 51
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,7 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that occur again anywhere; documents of which nothing is left go."""
     ship_package(configure(spark))
-    cleaned = repeats.remove_repeats(docs, PASSAGE_BYTES, carry=True)
+    cleaned = repeats.remove_repeats(docs, PASSAGE_BYTES, carry=True, words=PASSAGE_WORDS)
     # A passage may begin or end within a character, of which the rest goes too.
     kept = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("kept").cast("string"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.texts import CHUNK, U, map_batches, mix, powers, whole_text
+from flowlens.llm.texts import CHUNK, U, map_batches, mix, powers, whole_text, word_spans
 from flowlens.session import shared_dir
 
 #: Lengths into which runs of windows are cut, one after the other.
@@ -79,9 +79,32 @@ def merge_runs(runs: list[tuple[int, int]], length: int) -> list[tuple[int, int]
     return [(a, b) for a, b in out]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False) -> DataFrame:
+def _short_passages(length: int, words: int):
+    """A batch function: each run of ``words`` words that has fewer than ``length`` bytes, as the digest of its bytes."""
+
+    def run(batch: pa.RecordBatch) -> pa.Table | None:
+        texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy()
+        _, starts, ends, firsts = word_spans(texts)
+        if len(starts) < words:
+            return None
+        begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+        low, high = starts[: len(starts) - words + 1], ends[words - 1 :]
+        owner = np.searchsorted(firsts, np.arange(len(low)), side="right") - 1
+        at = np.flatnonzero((high - low < length) & (high <= begins[owner + 1]))
+        owner = owner[at]
+        low, high = low[at] - begins[owner], high[at] - begins[owner]
+        whole = [_digest(texts[k][a:b], 16) for k, a, b in zip(owner.tolist(), low.tolist(), high.tolist())]
+        # As a run of windows of ``length`` bytes, of which the last ends with the passage.
+        columns = [pa.array(keys[owner]), pa.array(low), pa.array(high - length + 1), pa.array(whole, pa.binary())]
+        return pa.table(columns, ["key", "low", "high", "whole"])
+
+    return run
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False, words: int | None = None) -> DataFrame:
     """Cut every byte that a repeated passage of ``length`` bytes covers, at all of its places.
 
+    With ``words``, a repeated passage of so many words is cut even if it has fewer bytes.
     Passages may overlap and may repeat within one text, but do not cross
     texts, and they are judged on the texts as given. Returns ``doc_id, kept``
     (the remaining UTF-8 bytes), ``n_bytes, n_removed`` and ``spans`` (the
@@ -132,6 +155,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False) -> D
             chosen = chosen.groupBy("key").agg(F.collect_set(F.struct("anchor", "low", "high")).alias("runs"))
             runs = open_texts.select("key", "text").dropDuplicates(["key"]).join(chosen, "key")
 
+    if words:
+        short = map_batches(texts.select("key", "text"), _short_passages(length, words), "key long, low long, high long, whole binary")
+        short = saved(short, "short")
+        again = saved(short.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole"), "short-again")
+        repeats.append(short.join(again, "whole").select("key", "low", "high"))
+
     spans = repeats[0]
     for more in repeats[1:]:
         spans = spans.union(more)

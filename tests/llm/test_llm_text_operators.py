@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from flowlens.llm import byte_bpe, jaccard_join, licenses, packing, quality, repeats, search, token_files
@@ -148,6 +149,15 @@ def test_repeated_passages_are_cut_to_the_byte(docs, nothing, length):
     assert repeats.remove_repeats(nothing, length).count() == 0
 
 
+def test_repeated_passages_of_short_words_are_cut(spark):
+    numbers = " ".join(str(random.Random(k).randrange(100)) for k in range(51))  # 51 words, far below 240 bytes
+    fewer = " ".join(str(random.Random(k).randrange(100)) for k in range(900, 950))
+    texts = [f"{made_up(31, 40)} {numbers} end", f"start {numbers}", f"a {fewer} b", f"c {fewer} d", "7 " * 60, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {0: f"{made_up(31, 40)}  end", 1: "start ", 2: texts[2], 3: texts[3], 5: "", 6: ""}
+
+
 def plain_groups(texts, words, percent):
     sets = []
     for t in texts:
