@@ -33,13 +33,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents that are connected by 80 % common five-word shingles, keep the one with the smallest id.
 
-    A row that repeats another one's ``doc_id`` goes too, and one without an id stays.
+    Rows are told apart by id and text: different texts may share an id. Of
+    similar rows without an id one stays, if no similar one has an id. A row
+    that repeats another one's id and text goes too.
     """
     ship_package(configure(spark))
-    groups = jaccard_join.group_similar(docs, words=5, percent=80)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).union(rest.where("doc_id is null"))
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.group_similar(docs.select(F.col("row_key").alias("doc_id"), "text"), words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = docs.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id")
+    first = first.agg(F.min(order).alias("first")).select("first.row_key")
+    return docs.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -158,6 +158,14 @@ def test_repeated_passages_of_short_words_are_cut(spark):
     assert kept == {0: f"{made_up(31, 40)}  end", 1: "start ", 2: texts[2], 3: texts[3], 5: "", 6: ""}
 
 
+def test_of_similar_rows_one_stays_whatever_their_ids(spark):
+    a, b, c, d = (made_up(k, 60, 5000) for k in range(41, 45))
+    rows = [(1, a), (2, a + " x"), (2, b), (3, c), (3, d), (3, d), (None, c), (None, b + " y"), (None, made_up(45, 60, 5000)), (None, made_up(45, 60, 5000)), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (2, b), (3, c), (3, d), (0, made_up(45, 60, 5000)), (5, "")])
+
+
 def plain_groups(texts, words, percent):
     sets = []
     for t in texts:
