@@ -169,9 +169,10 @@ def scan(docs: DataFrame, notices: dict[str, str | list[str]], containment: floa
         if len(words) and (name, words.tobytes()) not in seen:
             seen.add((name, words.tobytes()))
             width = min(WORDS, len(words))
-            shingles = np.unique(shingle_hashes(words, width))
-            by_width.setdefault(width, []).append((name, shingles, _minima(shingles)))
-    known = [(width, found, *_index([m for _, _, m in found])) for width, found in by_width.items()]
+            shingles, place, times = np.unique(shingle_hashes(words, width), return_index=True, return_counts=True)
+            order = shingles[times == 1], place[times == 1]
+            by_width.setdefault(width, []).append((name, shingles, _minima(shingles), order))
+    known = [(width, found, *_index([m for _, _, m, _ in found])) for width, found in by_width.items()]
 
     def run(batch: pa.RecordBatch) -> pa.Table | None:
         texts, ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
@@ -189,9 +190,9 @@ def scan(docs: DataFrame, notices: dict[str, str | list[str]], containment: floa
             order = np.argsort(which, kind="stable")
             at, which = at[order], which[order]
             for own in np.unique(which):
-                name, shingles, least = found[own]
+                name, shingles, least, own_order = found[own]
                 mine = at[np.searchsorted(which, own) : np.searchsorted(which, own, "right")]
-                for k, low, high, part in _places(rows, mine, firsts, width, shingles, least, containment):
+                for k, low, high, part in _places(rows, mine, firsts, width, shingles, least, own_order, containment):
                     place = int(starts[low] - begins[k]), int(ends[high + width - 1] - begins[k])
                     places.setdefault((k, name), []).append((*place, part))
         out = [(ids[k], name, *place) for (k, name), found in places.items() for place in _longest(found)]
@@ -225,11 +226,23 @@ def _longest(places: list[tuple[int, int, float]]) -> list[tuple[int, int, float
     return kept
 
 
-def _places(rows, hits, firsts, width, shingles, minima, containment):
+def _copies(window: np.ndarray, at: np.ndarray, size: int, order: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """The notice's shingles at ``at``, cut where the text goes back by half the notice or more: there a new copy begins.
+
+    ``order`` has the shingles that occur once in the notice, sorted, and their places in it.
+    """
+    single, place = order
+    known = at[np.isin(window[at], single)]
+    places = place[np.searchsorted(single, window[known])]
+    back = np.flatnonzero(places[1:] - places[:-1] <= -(size - 1) / 2) + 1
+    return np.split(at, np.searchsorted(at, known[back]))
+
+
+def _places(rows, hits, firsts, width, shingles, minima, order, containment):
     """(text, first shingle, last shingle, containment) of each place of one notice; its minima occur at ``hits``."""
     size = len(shingles)
     owner = np.searchsorted(firsts, hits, side="right") - 1
-    best: dict[tuple[int, int], tuple] = {}
+    best: list[tuple[int, int, int, float]] = []
     # Windows of twice the notice, each starting one notice after the last: some window holds any place of it.
     for k, number in {(int(k), int(n)) for k, h in zip(owner, hits) for n in (h // size, h // size - 1)}:
         low = max(int(firsts[k]), number * size)
@@ -237,11 +250,14 @@ def _places(rows, hits, firsts, width, shingles, minima, containment):
         window = rows[low:high]
         if len(window) and (_minima(window) == minima).any():
             at = np.flatnonzero(np.isin(window, shingles))
-            part = len(np.unique(window[at])) / size
-            if part >= containment:
-                best[k, number] = (k, low + int(at[0]), low + int(at[-1]), part)
+            parts = [(len(np.unique(window[a])) / size, a) for a in _copies(window, at, size, order)]
+            found = [(part, a) for part, a in parts if part >= containment]
+            # A text in another order is cut too, but is one place as a whole.
+            if not found and (part := len(np.unique(window[at])) / size) >= containment:
+                found = [(part, at)]
+            best += [(k, low + int(a[0]), low + int(a[-1]), part) for part, a in found]
     last = None
-    for _, found in sorted(best.items()):
+    for found in sorted(best):
         if last and found[0] == last[0] and found[1] <= last[2]:
             last = max(last, found, key=lambda f: (f[3], f[1] - f[2]))
             continue

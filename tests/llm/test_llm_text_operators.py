@@ -235,6 +235,16 @@ def test_notices_are_found_where_they_stand(docs, spark, nothing):
     assert licenses.scan(nothing, licenses.NOTICES).count() == 0 and licenses.scan(docs, {}).count() == 0
 
 
+def test_copies_of_a_notice_in_a_row_are_places_of_their_own(spark):
+    long_notice, gpl = made_up(20, 120, 5000), licenses.NOTICES["GPL-3.0"]
+    swapped = " ".join(long_notice.split()[60:] + long_notice.split()[:60])
+    texts = [f"{BASE} {t}" for t in (f"{long_notice}\n" * 3, f"{gpl} {gpl}", swapped)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.scan(docs, {"own": long_notice, "GPL": gpl}).collect()
+    found = sorted((r.doc_id, texts[r.doc_id][r.low : r.high]) for r in rows)
+    assert found == [(0, long_notice)] * 3 + [(1, gpl)] * 2 + [(2, swapped)]
+
+
 def test_licences_are_found_in_any_usual_wording(spark):
     known = licenses.known_notices()
     full = {name: max(known[name], key=len) for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0")}
