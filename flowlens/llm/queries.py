@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm import (
     byte_bpe,
+    fill_middle,
     html_text,
     jaccard_join,
     licenses,
@@ -124,3 +125,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose sets of four-word shingles overlap by 85 % or more."""
     return jaccard_join.group_similar(_table(spark, root, "documents"), words=4, percent=85)
+
+
+@job
+def fill_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange all documents to train filling gaps, restore them from that, and return digests of both."""
+    made = fill_middle.fill_middle(_table(spark, root, "documents"), seed=7)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored().cast("binary"), 256).alias("restored_sha256"),
+    )
