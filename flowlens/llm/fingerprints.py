@@ -29,6 +29,8 @@ SUBSETS = 1 << SUBSETS_LOG
 #: Hexadecimal digits for each subset, and what stands for one without words.
 DIGITS = 4
 EMPTY = "." * DIGITS
+#: Words up to which a lexicon is broadcast, at about 32 bytes each. A larger one is shuffled.
+BROADCAST_TERMS = 2_000_000
 
 
 def word_terms(text: Column) -> Column:
@@ -43,8 +45,8 @@ def lexicon(docs: DataFrame, idf: tuple[float, float] = (2.3, 6.9)) -> DataFrame
     By default these are the words that a tenth to a thousandth of all texts
     have. Since every text counts once for each of its words, there are at most
     ``exp(idf[1])`` times as many as an average text has distinct words, however
-    large the corpus. The lexicon is written to the shared folder, so that
-    Spark knows its size when it chooses between a broadcast and a shuffle.
+    large the corpus. The lexicon is written to the shared folder, where it can
+    be counted before it is broadcast.
     """
     n = docs.count()
     counts = docs.select(F.explode(word_terms(F.col("text"))).alias("term")).groupBy("term").count()
@@ -85,7 +87,9 @@ def fingerprints(texts: DataFrame, known: DataFrame, *keys: str, text: str = "te
     terms = terms.withColumn("_level", level)
     used = F.filter("_terms", lambda term: F.pmod(term, _subsets(F.col("_level"))) < SUBSETS)
     words = terms.select(*keys, "_whole", "_level", F.explode_outer(used).alias("term"))
-    found = words.join(known.select("term", F.lit(True).alias("_known")), "term", "left")
+    small = known.count() <= BROADCAST_TERMS
+    known = known.select("term", F.lit(True).alias("_known"))
+    found = words.join(F.broadcast(known) if small else known, "term", "left")
     found = found.groupBy(*keys, "_whole", "_level").agg(
         F.array_sort(F.collect_set(F.when(F.col("_known"), F.col("term")))).alias("_found")
     )
