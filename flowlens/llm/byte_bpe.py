@@ -11,7 +11,9 @@ across a token boundary would also occur when only those two are encoded.
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
@@ -28,8 +30,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LEAF = 64
 #: Above every rank.
 NEVER = 1 << 62
-#: Encoded pieces that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Bytes that a worker's encoded pieces may take before it starts anew.
+REMEMBERED = 128 << 20
+#: About what the dictionary and the two objects take for each piece, beside their content.
+OVERHEAD = 200
 
 SCHEMA = "doc_id long, ids binary, n_tokens long"
 
@@ -51,6 +55,7 @@ class ByteEncoder(dict):
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
         self.stands = lru_cache(1 << 16)(lambda a, b: self.merge(a + b) == [a, b])
+        self.size = 0
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Join the neighbours of lowest rank, leftmost first, until none can be joined."""
@@ -115,13 +120,16 @@ class ByteEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         tokens = [data] if data in self.ranks else self.reduce(data)
-        out = self[piece] = np.array([self.ranks[t] for t in tokens], "<u4").tobytes()
+        out = np.array([self.ranks[t] for t in tokens], "<u4").tobytes()
+        self.size += len(data) + len(out) + OVERHEAD
+        if self.size > REMEMBERED:
+            self.clear()
+            self.size = len(data) + len(out) + OVERHEAD
+        self[piece] = out
         return out
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text; each match of the split pattern is encoded separately."""
-        if len(self) > REMEMBERED:
-            self.clear()
         return b"".join(map(self.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
@@ -129,14 +137,24 @@ class ByteEncoder(dict):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_encoders: dict[int, ByteEncoder] = {}
+_encoders: dict[str, ByteEncoder] = {}
+
+
+def _share(docs: DataFrame, ranks: dict[bytes, int]) -> Callable[[], ByteEncoder]:
+    """Broadcast a vocabulary; the result gives a worker's encoder for it.
 
+    A worker keeps its last encoder between tasks and queries, by a digest of the vocabulary.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    name = sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
-def _encoder(ranks: dict[bytes, int]) -> ByteEncoder:
-    """The worker's encoder for a broadcast vocabulary, kept between tasks."""
-    if id(ranks) not in _encoders:
-        _encoders[id(ranks)] = ByteEncoder(ranks)
-    return _encoders[id(ranks)]
+    def encoder() -> ByteEncoder:
+        if name not in _encoders:
+            _encoders.clear()
+            _encoders[name] = ByteEncoder(shared.value)
+        return _encoders[name]
+
+    return encoder
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -146,10 +164,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Repeated rows and null ids are kept, other columns ignored. The vocabulary
     is broadcast: its size is fixed by its file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    encoder = _share(docs, ranks)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        one = _encoder(shared.value).encode
+        one = encoder().encode
         ids = [one(text.decode("utf-8", "replace")) for text in batch["text"].to_pylist()]
         counts = pa.array([len(i) // 4 for i in ids], pa.int64())
         return pa.RecordBatch.from_arrays(
@@ -162,10 +180,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` stand for, to the columns of :func:`encode`."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    encoder = _share(encoded, ranks)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        one = _encoder(shared.value).decode
+        one = encoder().decode
         data = pa.array([one(ids) for ids in batch["ids"].to_pylist()], pa.binary())
         return pa.RecordBatch.from_arrays([*batch.columns, data], [*batch.schema.names, "decoded"])
 
