@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from flowlens.llm.texts import U, map_batches, whole_text, word_hashes
 
 K1, B = 1.2, 0.75
-SHARD_TEXTS = 16_384
+#: Words of a shard's texts; its index takes about 70 bytes for each while it is built.
+SHARD_WORDS = 3_000_000
 #: Queries that one task answers from its shard.
 GROUP_QUERIES = 16_384
 BLOCK_TEXTS = 64
@@ -33,9 +34,9 @@ def term_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """(text number, term, count) of the distinct terms of each text, and each text's number of words."""
     words, firsts = word_hashes(texts)
     found = [np.unique(words[a:b], return_counts=True) for a, b in zip(firsts, firsts[1:])]
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t, _ in found])
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t, _ in found])
     terms, counts = (np.concatenate(x) for x in zip(*found))
-    return owner, terms, counts, np.diff(firsts)
+    return owner, terms, counts.astype(np.int32), np.diff(firsts)
 
 
 def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -47,13 +48,19 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class Shard:
     """An inverted index of some texts."""
 
-    def __init__(self, ids: np.ndarray, owner, terms, counts, lengths, average: float):
+    def __init__(self, ids: np.ndarray, columns: list[np.ndarray], lengths: np.ndarray, average: float):
+        """``columns`` are each term's text number, hash and count; the list is emptied, to free them early."""
+        owner, terms, counts = columns
+        columns.clear()
         rank = np.argsort(ids, kind="stable")  # equal scores: the smaller id first
-        self.ids, place = ids[rank], np.argsort(rank)
-        weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owner] / average))
+        self.ids, place = ids[rank], np.argsort(rank).astype(np.int32)
+        weights = (K1 * (1 - B + B * lengths / average))[owner]
+        weights += counts
+        np.divide(counts * (K1 + 1), weights, out=weights)
         owner = place[owner]
         order = np.lexsort((owner, terms))
         terms, self.texts, self.weights = terms[order], owner[order], weights[order]
+        del order, weights, owner, counts
         block = self.texts // BLOCK_TEXTS
         entry = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (block[1:] != block[:-1])))
         self.low, self.high, self.block = entry, np.append(entry[1:], len(terms)), block[entry]
@@ -105,10 +112,12 @@ def _answer(batches: Iterator[pa.RecordBatch], average: float, k: int) -> Iterat
             asked = rows.filter(rows["text"].is_null())
             if asked.num_rows and parts:
                 if index is None:
-                    begins = np.cumsum([0] + [len(p[0]) for p in parts])
+                    begins = np.cumsum([0] + [len(p[0]) for p in parts], dtype=np.int32)
                     owner = np.concatenate([p[1] + b for p, b in zip(parts, begins)])
-                    ids, terms, counts, lengths = (np.concatenate([p[i] for p in parts]) for i in (0, 2, 3, 4))
-                    index, parts = Shard(ids, owner, terms, counts, lengths, average), [()]
+                    columns = [owner, *(np.concatenate([p[i] for p in parts]) for i in (2, 3))]
+                    ids, lengths = (np.concatenate([p[i] for p in parts]) for i in (0, 4))
+                    parts, owner = [()], None
+                    index = Shard(ids, columns, lengths, average)
                 yield from _hits(index, asked, k)
 
 
@@ -158,7 +167,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     weighted = weighted.groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
 
     # Each task holds one shard's texts, and answers one group of the queries from them.
-    shards, groups = max(1, math.ceil(size / SHARD_TEXTS)), max(1, math.ceil(asked.count() / GROUP_QUERIES))
+    shards, groups = max(1, math.ceil((words or 0) / SHARD_WORDS)), max(1, math.ceil(asked.count() / GROUP_QUERIES))
     left = texts.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"),

@@ -266,7 +266,7 @@ def test_licences_are_found_in_any_usual_wording(spark):
 
 @pytest.mark.parametrize("k", [1, 5])
 def test_search_equals_scoring_every_text(spark, nothing, monkeypatch, k):
-    monkeypatch.setattr(search, "SHARD_TEXTS", 150)
+    monkeypatch.setattr(search, "SHARD_WORDS", 2_000)
     texts = [made_up(i, 5 + i % 60, 300) for i in range(400)] + ["", None, made_up(3, 8, 300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     bags = [Counter((t or "").lower().split()) for t in texts]
