@@ -117,7 +117,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Cut every passage of 400 bytes that occurs again in any document."""
     cleaned = repeats.remove_repeats(_table(spark, root, "documents"), length=400)
     return cleaned.select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
