@@ -14,10 +14,10 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two star steps until nothing changes: hang each node's larger
     neighbours on its smallest one, then its smaller ones. Both are a minimum
-    for each node and a join, so a node with very many links is never gathered
-    in one place, and paths shorten exponentially. Each round is cut off by a
-    checkpoint in the shared folder. Links of a node to itself and null nodes
-    are ignored.
+    for each node and a join, which leaves the links of nodes with very many of
+    them where they are, and paths shorten exponentially. Each round is cut off
+    by a checkpoint in the shared folder. Links of a node to itself and null
+    nodes are ignored.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -25,15 +25,29 @@ def components(links: DataFrame) -> DataFrame:
     while (state := _fingerprint(links)) != before:
         before = state
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = small.union(low).distinct().checkpoint()
+        low = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"), F.count("*").alias("n"))
+        large = _with_low(both.where("b > a"), low, state[0]).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        small = _with_low(large, low, state[0]).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = small.union(low.select("a", "low")).distinct().checkpoint()
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
+def _with_low(rows: DataFrame, low: DataFrame, links: int) -> DataFrame:
+    """Join ``low`` to the rows by their node ``a``.
+
+    Nodes that have more than a thousandth of all links are fewer than some
+    thousand, so their minima are broadcast; the other nodes' rows are shuffled.
+    """
+    many = F.col("n") > links // 1000 + 1000
+    busy = F.broadcast(low.where(many).select("a", F.col("low").alias("busy")))
+    marked = rows.join(busy, "a", "left")
+    others = marked.where("busy is null").drop("busy").join(low.where(~many).drop("n"), "a")
+    return others.union(marked.where("busy is not null").select("a", "b", "busy"))
+
+
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ SET_WEIGHT = 500
 SKETCHED = 16
 #: Sets that share a feature, up to which their pairs are counted one by one; for others a matrix product is faster.
 FEW = 48
+#: Rows of a comparison's matrices that are worked out at a time.
+STRIP = 256
 
 _SIZES = [1]
 while _SIZES[-1] < 1 << 40:
@@ -96,8 +98,8 @@ def similar_within(left: list[np.ndarray], right: list[np.ndarray] | None, perce
     sets = left + (right or [])
     sizes = np.array([len(s) for s in sets])
     _, features, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner, shared = np.repeat(np.arange(len(sets)), sizes), seen > 1
-    number = np.cumsum(shared) - 1
+    owner, shared = np.repeat(np.arange(len(sets), dtype=np.int32), sizes), seen > 1
+    number = np.cumsum(shared, dtype=np.int32) - np.int32(1)
     keep = shared[features]
     owner, features = owner[keep], number[features[keep]]
     order = np.argsort(features, kind="stable")
@@ -114,7 +116,7 @@ def similar_within(left: list[np.ndarray], right: list[np.ndarray] | None, perce
             break
         i, j = few_owner[at], few_owner[at + gap]  # owners ascend within a feature
         inside = (i < split) & (j >= second)
-        cells = i[inside] * common.shape[1] + j[inside] - second
+        cells = i[inside].astype(np.int64) * common.shape[1] + j[inside] - second
         where, times = np.unique(cells, return_counts=True)
         common.ravel()[where] += times
 
@@ -125,10 +127,23 @@ def similar_within(left: list[np.ndarray], right: list[np.ndarray] | None, perce
         a, b = np.searchsorted(features, [first, first + step])
         has = np.zeros((len(sets), step), np.float32)
         has[owner[a:b], features[a:b] - first] = 1
-        common += has[:split] @ has[second:].T
-    a, b = sizes[:split, None], (sizes[split:] if right is not None else sizes)[None]
-    i, j = np.nonzero(100 * common >= percent * (a + b - common))
-    return (i, j + split) if right is not None else (i[i < j], j[i < j])
+        for row in range(0, split, STRIP):
+            common[row : row + STRIP] += has[row : min(row + STRIP, split)] @ has[second:].T
+
+    def similar(row: int) -> np.ndarray:
+        both = common[row : row + STRIP]
+        either = sizes[row : row + len(both), None] + sizes[None, second:] - both
+        return 100 * both >= percent * either
+
+    return _pairs(similar, split, second)
+
+
+def _pairs(matches: Callable[[int], np.ndarray], rows: int, second: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of the matches of all strips of rows with the sets from ``second`` on, each pair once."""
+    found = [np.nonzero(matches(row)) for row in range(0, rows, STRIP)]
+    i = np.concatenate([i + STRIP * n for n, (i, _) in enumerate(found)])
+    j = np.concatenate([j for _, j in found]) + second
+    return i[i < j], j[i < j]
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -154,20 +169,21 @@ def maybe_similar_within(left: list[np.ndarray], right: list[np.ndarray] | None,
 
     bits = np.stack([folded(s[1:]) for s in both])
     ones = np.zeros(len(both), np.float32)
-    apart = np.zeros((split, len(both) - second), np.float32)
+    common = np.zeros((split, len(both) - second), np.float32)
     for first in range(0, words, 16):
-        strip = np.ascontiguousarray(bits[:, first : first + 16]).view(np.uint8)
-        strip = np.unpackbits(strip, axis=1).astype(np.float32)
-        ones += strip.sum(axis=1)
-        apart -= 2 * (strip[:split] @ strip[second:].T)
-    apart += ones[:split, None]
-    apart += ones[None, second:]
-    # A little more than the largest difference of similar sets, for rounding.
-    most = sizes * np.float32((100 - percent) / (100 + percent) * 1.0001)
-    apart -= most[:split, None]
-    apart -= most[None, second:]
-    i, j = np.nonzero(apart <= 0.01)
-    return (i, j + split) if right is not None else (i[i < j], j[i < j])
+        part = np.ascontiguousarray(bits[:, first : first + 16]).view(np.uint8)
+        part = np.unpackbits(part, axis=1).astype(np.float32)
+        ones += part.sum(axis=1)
+        for row in range(0, split, STRIP):
+            common[row : row + STRIP] += part[row : min(row + STRIP, split)] @ part[second:].T
+    # Ones beyond the largest difference of similar sets, and a little more for rounding.
+    ones -= sizes * np.float32((100 - percent) / (100 + percent) * 1.0001)
+
+    def near(row: int) -> np.ndarray:
+        shared = common[row : row + STRIP]
+        return ones[row : row + len(shared), None] + ones[None, second:] - 2 * shared <= 0.01
+
+    return _pairs(near, split, second)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
