@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import scoring
 from flowlens.operators.features import window_features, with_window
 from flowlens.operators.training import FitResult, fit_vae
-from flowlens.operators.vae import load_model, model_rows, score
+from flowlens.operators.vae import VAEModel, load_model, model_rows, model_versions, score
 from flowlens.plans.messages import avro_backfill_job
 from flowlens.plans.model import (
     DEFAULT_VERSION,
@@ -21,7 +23,7 @@ from flowlens.plans.model import (
     write_outliers,
 )
 from flowlens.plans.raw_log import read_raw_log
-from flowlens.schemas import MODEL_INPUTS
+from flowlens.schemas import MODEL_INPUTS, WEIGHTS
 from flowlens.session import job, shared_dir
 from flowlens.sources.tables import read_features
 
@@ -77,6 +79,60 @@ def detect_anomalies_job(
     return flagged.select(*KEYS, "score", F.lit(t.threshold).cast("double").alias("threshold"), "flag")
 
 
+PROMOTION = "promoted_at timestamp, model_version long, threshold double"
+
+
+def save_version(spark: SparkSession, store: str, model: VAEModel, version: int) -> None:
+    """Save a model under ``store/weights``, in the layout of the weights table. Other versions stay as they are."""
+    rows = model_rows(spark, model, version).coalesce(1).write.mode("overwrite")
+    rows.option("partitionOverwriteMode", "dynamic").partitionBy("model_version").parquet(f"{store}/weights")
+
+
+def promote(spark: SparkSession, store: str, version: int, threshold: float | None) -> None:
+    """Record the version that scoring jobs are to use from now on, with its threshold."""
+    row = [(datetime.now(timezone.utc).replace(tzinfo=None), version, threshold)]
+    spark.createDataFrame(row, PROMOTION).coalesce(1).write.mode("append").parquet(f"{store}/promotions")
+
+
+def promoted_model(spark: SparkSession, store: str) -> tuple[int, VAEModel, float | None]:
+    """The version promoted last, its model and its threshold."""
+    promotions = spark.read.schema(PROMOTION).parquet(f"{store}/promotions")
+    last = promotions.orderBy(F.desc("promoted_at")).first()
+    weights = spark.read.schema(WEIGHTS).parquet(f"{store}/weights")
+    return last.model_version, load_model(weights, last.model_version), last.threshold
+
+
+@job
+def model_retrain_job(
+    spark: SparkSession, root: str, since: datetime = datetime(2025, 6, 3), epochs: int = DEFAULT_EPOCHS,
+    partitions: int | None = None, seed: int = 7, store: str | None = None,
+) -> DataFrame:
+    """Train a new model version for drifted traffic and promote it if it fits new traffic better.
+
+    The new version learns from the complete feature rows before ``since`` and
+    is compared with the latest saved version on the normal rows from then on:
+    the lower mean score wins, and the current version stays on a tie. Both are
+    saved in ``store``, with the winner's threshold over all feature rows;
+    :func:`promoted_model` gives it to scoring jobs.
+    """
+    store = store or shared_dir(spark, "models")
+    features, weights = read_window_features(spark, root), read_weights(spark, root)
+    complete = features.dropna(subset=MODEL_INPUTS)
+    fit = fit_vae(complete.where(F.col("windowStart") < F.lit(since)), epochs=epochs, partitions=partitions, seed=seed)
+    saved = {version: load_model(weights, version) for version in model_versions(weights)}
+    current = max(saved)
+    models = {current: saved[current], current + 1: fit.model}
+    held_out = complete.where((F.col("windowStart") >= F.lit(since)) & (F.col("injected") == 0))
+    for version, model in (saved | models).items():
+        save_version(spark, store, model, version)
+    means = {v: score(held_out, model).agg(F.count("*"), F.avg("score")).first() for v, model in models.items()}
+    old, new = (math.inf if mean is None or math.isnan(mean) else mean for _, mean in means.values())
+    best = current + 1 if new < old else current
+    promote(spark, store, best, scoring.fit_threshold(score(features, models[best])).threshold)
+    rows = [(version, n, mean, int(version == best)) for version, (n, mean) in means.items()]
+    return spark.createDataFrame(rows, "model_version long, holdout_rows long, mean_score double, promoted int")
+
+
 @job
 def archive_detection_job(
     spark: SparkSession, root: str, version: int = DEFAULT_VERSION, out: str | None = None

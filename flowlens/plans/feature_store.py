@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.times import stamp_text
-from flowlens.plans.layout import create_day_table, insert_day_partitioned, write_day_partitioned
+from flowlens.plans.layout import create_day_table, insert_day_partitioned, on_days_of, write_day_partitioned
+from flowlens.operators.features import window_features, with_window
 from flowlens.plans.messages import message_features, read_messages_table
-from flowlens.schemas import MODEL_INPUTS, STORED_FEATURE_COLUMNS, STORED_FEATURES
+from flowlens.plans.monitoring import with_watermark_of_arrival
+from flowlens.plans.raw_log import read_raw_log
+from flowlens.schemas import FEATURE_COLUMNS, MODEL_INPUTS, STORED_FEATURE_COLUMNS, STORED_FEATURES
 from flowlens.session import ensure_checkpoint_dir, job, shared_dir
 from flowlens.sources.tables import read_table
 
@@ -174,10 +177,7 @@ def upsert_features(new_rows: DataFrame, table: str) -> None:
     # The new rows are fixed once in the shared folder: the day check and the
     # merge below both read them, and recomputing features twice would cost more.
     fresh = with_day(new_rows).select(*STORED_FEATURE_COLUMNS, "day").checkpoint(eager=True)
-    # The days touched, one row for each calendar day: broadcast so that old rows are
-    # not shuffled by day (one task per day) and the table scan is pruned to them.
-    days = F.broadcast(fresh.select("day").distinct())
-    old = spark.table(table).join(days, "day", "left_semi")
+    old = spark.table(table).where(on_days_of(fresh))
     keys = fresh.select(*[F.col(k).alias(f"_k_{k}") for k in MERGE_KEY], F.col("day").alias("_k_day"))
     cond = [old["day"] == keys["_k_day"]] + [old[k].eqNullSafe(keys[f"_k_{k}"]) for k in MERGE_KEY]
     kept = old.join(keys, cond, "left_anti").select(*STORED_FEATURE_COLUMNS, "day")
@@ -188,22 +188,26 @@ def upsert_features(new_rows: DataFrame, table: str) -> None:
 def replace_days(new_rows: DataFrame, table: str, first_day: date, last_day: date) -> None:
     """Replace the days ``first_day`` .. ``last_day`` of the store with ``new_rows``.
 
-    New rows outside the range are ignored. Each day in the range is
-    overwritten whole; a day in the range with no new rows is emptied.
+    New rows outside the range are ignored. The new rows are worked out and
+    stored before the table is touched; then the days that have any are
+    overwritten in one commit, and those left without rows are emptied. So a
+    run that stops at any point leaves each day either old or new.
     """
     spark = new_rows.sparkSession
-    fresh = with_day(new_rows).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
-    fresh = fresh.select(*STORED_FEATURE_COLUMNS, "day")
-    # Empty the days first: overwriting a partition with no rows removes its files, dropping it would keep them.
+    ensure_checkpoint_dir(spark)
+    inside = F.col("day").between(F.lit(first_day), F.lit(last_day))
+    fresh = with_day(new_rows).where(inside).select(*STORED_FEATURE_COLUMNS, "day").checkpoint(eager=True)
+    insert_day_partitioned(fresh, table, tiebreak="windowEnd", overwrite=True)
+    filled = {r.day for r in fresh.select("day").distinct().collect()}
+    stale = {r.day for r in spark.table(table).where(inside).select("day").distinct().collect()} - filled
+    # Overwriting a partition with no rows removes its files; dropping it would keep them.
     fields = [f for f in spark.table(table).schema if f.name != "day"]
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    for n in range((last_day - first_day).days + 1):
-        day = date.fromordinal(first_day.toordinal() + n)
+    for day in sorted(stale):
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE'{day.isoformat()}') "
             f"SELECT {nothing} WHERE false"
         )
-    insert_day_partitioned(fresh, table, tiebreak="windowEnd")
 
 
 def load_store(features: DataFrame, table: str) -> None:
@@ -218,6 +222,46 @@ def feature_table_upsert_job(spark: SparkSession, root: str, table: str, run_tim
     return spark.table(table).select(*STORED_FEATURE_COLUMNS)
 
 
+def late_repairs(raw: DataFrame, seconds: int = 120, delay_seconds: int = 0, batch: str = "30 minutes") -> DataFrame:
+    """Features of the groups from which a stream dropped late rows, over all of their rows.
+
+    ``StreamRecords`` counts the rows that the stream did not drop. The rows'
+    arrival is replayed as in :func:`flowlens.plans.monitoring.late_drops`. The
+    late rows decide which windows are aggregated at all.
+    """
+    arrived = with_watermark_of_arrival(raw, delay_seconds, batch)
+    rows = with_window(arrived, "publishTime", seconds)
+    rows = rows.withColumn("late", F.coalesce(F.unix_micros("window.end") <= F.col("mark"), F.lit(False)))
+    kept = F.count(F.when(~F.col("late"), 1)).alias("StreamRecords")
+    found = window_features(rows, [kept]).where(F.col("StreamRecords") < F.col("NumRecords"))
+    return found.select(*FEATURE_COLUMNS[:4], "StreamRecords", *FEATURE_COLUMNS[4:])
+
+
+@job
+def late_window_repair_job(
+    spark: SparkSession, root: str, table: str, run_time: datetime, seconds: int = 120, delay_seconds: int = 0
+) -> DataFrame:
+    """Repair the features in ``table`` from which the stream dropped late rows; return the repaired rows.
+
+    The table holds what the stream stored. Only rows that differ from the
+    recomputed ones are replaced, or added where the stream had dropped a whole
+    group, so a second run writes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    repairs = late_repairs(read_raw_log(spark, root), seconds, delay_seconds).checkpoint(eager=True)
+    stored = spark.table(table).where(on_days_of(with_day(repairs)))
+    same = [repairs[c].eqNullSafe(stored[c]) for c in FEATURE_COLUMNS]
+    changed = repairs.join(stored, same, "left_anti").select(
+        *FEATURE_COLUMNS,
+        stamp_text(F.lit(run_time).cast("timestamp")).alias("ProcessingTime"),
+        F.lit(None).cast("int").alias("injected"),
+    )
+    changed = changed.checkpoint(eager=True)
+    if not changed.isEmpty():
+        upsert_features(changed, table)
+    return repairs
+
+
 @job
 def features_day_backfill_job(
     spark: SparkSession, root: str, table: str, first_day: date, last_day: date, run_time: datetime

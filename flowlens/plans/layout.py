@@ -10,11 +10,14 @@ instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CLUSTER_COLUMNS = ("dstIP", "subscriberId")
+#: Days up to which a job lists those it touches. One that touches more reads the whole table.
+LISTED_DAYS = 2000
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -32,6 +35,18 @@ def create_day_table(spark: SparkSession, name: str, schema: T.StructType, locat
     )
 
 
+def on_days_of(rows: DataFrame) -> Column:
+    """A filter on ``day`` for the days of ``rows``, so that a scan reads only those partitions.
+
+    The days are looked up at once, so ``rows`` should be cached or stored.
+    """
+    found = [r.day for r in rows.select("day").distinct().limit(LISTED_DAYS + 1).collect()]
+    if len(found) > LISTED_DAYS:
+        return F.lit(True)
+    known = F.col("day").isin([day for day in found if day is not None])
+    return known | F.col("day").isNull() if None in found else known
+
+
 def clustered(df: DataFrame, tiebreak: str | None = None) -> DataFrame:
     """Range-partition on day and the cluster keys, then sort within each partition."""
     keys = ["day", *CLUSTER_COLUMNS] + ([tiebreak] if tiebreak else [])
@@ -69,5 +84,10 @@ def insert_day_partitioned(df: DataFrame, table: str, tiebreak: str | None = Non
     columns = [c.name for c in spark.catalog.listColumns(table)]
     data = [c for c in columns if c != "day"] + ["day"]
     out = clustered(df.select(*data), tiebreak)
-    writer = out.write.option("partitionOverwriteMode", "dynamic") if overwrite else out.write
-    writer.insertInto(table, overwrite=overwrite)
+    # An insert takes the mode from the session alone; as a writer's option it is ignored.
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        out.write.insertInto(table, overwrite=overwrite)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)

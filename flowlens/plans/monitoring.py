@@ -40,6 +40,21 @@ LEFT JOIN pairs q ON q.hourStart = p.hourStart - INTERVAL 1 HOUR
 """
 
 
+def with_watermark_of_arrival(raw: DataFrame, delay_seconds: int = 0, batch: str = "30 minutes") -> DataFrame:
+    """Add the interval in which each row arrived, ``batchStart``, and the watermark that held then, ``mark``.
+
+    That is the newest ``publishTime`` of all earlier intervals less the delay,
+    in microseconds. Rows without either time are left out.
+    """
+    arrived = raw.where(F.col("publishTime").isNotNull() & F.col("ProcessingTime").isNotNull())
+    arrived = arrived.withColumn("batchStart", F.window("ProcessingTime", batch).start)
+    newest = arrived.groupBy("batchStart").agg(F.max("publishTime").alias("newest"))
+    # One row for each interval, whatever the number of flows: fewer than 20,000 a year at half an hour.
+    earlier = Window.orderBy("batchStart").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.unix_micros(F.max("newest").over(earlier)) - F.lit(delay_seconds * 1_000_000)
+    return arrived.join(F.broadcast(newest.select("batchStart", mark.alias("mark"))), "batchStart")
+
+
 def late_drops(
     raw: DataFrame, windows: tuple[int, ...] = (60, 120), delay_seconds: int = 0, batch: str = "30 minutes"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.times import EVENT_TIME_OUT, seconds_between
 from flowlens.operators.features import approx_unique_sources, flow_features, subscriber_features
-from flowlens.plans.layout import create_day_table, insert_day_partitioned, write_day_partitioned
+from flowlens.plans.layout import create_day_table, insert_day_partitioned, on_days_of, write_day_partitioned
 from flowlens.plans.messages import raw_log_rows, read_messages_table
 from flowlens.schemas import EVENT_KEYS, PROTOCOLS, RAW_LOG, RAW_LOG_COLUMNS
 from flowlens.session import ensure_checkpoint_dir, job, shared_dir
@@ -317,9 +317,8 @@ def merge_raw_log(new_rows: DataFrame, table: str) -> DataFrame:
     """Append to ``table`` the new rows whose event identity it does not hold yet.
 
     Identity is every raw column but ProcessingTime, NULLs equal. New rows
-    (one run, one ProcessingTime) sharing an identity are appended once. The anti-join also matches on
-    ``day``, so only the days the new rows touch are read back (dynamic
-    partition pruning). Rerunning with the same rows appends nothing.
+    (one run, one ProcessingTime) sharing an identity are appended once. Only the days of
+    the new rows are read back. Rerunning with the same rows appends nothing.
     Returns the rows appended.
     """
     spark = new_rows.sparkSession
@@ -328,8 +327,8 @@ def merge_raw_log(new_rows: DataFrame, table: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     # New rows of one run share ProcessingTime, so rows with one identity are
     # whole-row equal: a buffer-free distinct keeps one of them.
-    fresh = new_rows.withColumn("day", F.to_date("publishTime")).distinct()
-    existing = spark.table(table).select(*IDENTITY_COLUMNS, "day")
+    fresh = new_rows.withColumn("day", F.to_date("publishTime")).distinct().checkpoint(eager=True)
+    existing = spark.table(table).where(on_days_of(fresh)).select(*IDENTITY_COLUMNS, "day")
     cond = [fresh["day"] == existing["day"]] + [fresh[c].eqNullSafe(existing[c]) for c in IDENTITY_COLUMNS]
     # Reliable checkpoint in the shared folder: the rows to add are fixed
     # before the table they were compared with is written to.

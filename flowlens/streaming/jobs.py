@@ -1,19 +1,19 @@
 """The stream job and its variants.
 
-``run_feature_stream`` is the stream job. It starts two queries over one
+``run_feature_stream`` is the stream job. It starts three queries over one
 message stream, each with its own checkpoint so each can restart alone:
 
-* landing: each micro-batch is parsed once; valid events are appended to the
-  existing raw log table, and rejected payloads are written under
-  ``badletters/`` by stage. No watermark applies, so a message is kept however
-  late it comes, and a ledger of message ids by publish day keeps redelivered
-  copies out;
+* raw: valid events are appended to the existing raw log table;
+* dead letters: rejected payloads are written under ``badletters/`` by stage.
+  No watermark applies to these two, so a message is kept however late it
+  comes, and a ledger of message ids by publish day keeps redelivered copies out;
 * features: 120 s tumbling windows on publish time, emitted once when the
   watermark passes the window end, written as JSON lines under ``aggregate/``.
 """
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -21,7 +21,7 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from flowlens.functions.times import EVENT_TIME_OUT, seconds_between
 from flowlens.operators.features import (
@@ -33,7 +33,7 @@ from flowlens.operators.features import (
 from flowlens.operators.flows import dedup_messages, parse_lines, parse_messages, to_flows
 from flowlens.operators.scoring import flag_column
 from flowlens.operators.vae import VAEModel, score
-from flowlens.plans.layout import insert_day_partitioned
+from flowlens.plans.layout import insert_day_partitioned, on_days_of
 from flowlens.schemas import RAW_LOG_COLUMNS
 
 
@@ -60,6 +60,37 @@ def _seconds(delay: str | int | float) -> str:
     return delay if isinstance(delay, str) else f"{float(delay)} seconds"
 
 
+class LateRows(StreamingQueryListener):
+    """Counts the rows that queries drop as late, from the report of every micro-batch.
+
+    A query itself keeps only its last hundred reports.
+    """
+
+    def __init__(self):
+        self.total = 0
+        self.ended: set[str] = set()
+        self._last: dict[str, tuple[int, int]] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        # An idle query reports its next batch before it runs: only what is new counts.
+        batch, before = self._last.get(str(progress.runId), (-1, 0))
+        before = before if batch == progress.batchId else 0
+        self.total += max(0, dropped - before)
+        self._last[str(progress.runId)] = progress.batchId, max(dropped, before)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.runId))
+        self._last.pop(str(event.runId), None)
+
+
 @dataclass
 class StreamRun:
     """Handles of the queries a job started, and where they write."""
@@ -67,6 +98,12 @@ class StreamRun:
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
     paths: dict[str, str] = field(default_factory=dict)
     metrics: dict[str, float] = field(default_factory=dict)
+    late: LateRows | None = None
+
+    def count_late_rows(self, spark: SparkSession) -> None:
+        """Call before the queries start, so that no report is missed."""
+        self.late = LateRows()
+        spark.streams.addListener(self.late)
 
     def process_all_available(self) -> None:
         for q in self.queries.values():
@@ -75,15 +112,16 @@ class StreamRun:
     def stop(self) -> None:
         for q in self.queries.values():
             q.stop()
+        if self.late:
+            # Reports arrive in order behind the queries; the end of a query is its last one.
+            runs, limit = {str(q.runId) for q in self.queries.values()}, time.monotonic() + 30
+            while not runs <= self.late.ended and time.monotonic() < limit:
+                time.sleep(0.05)
+            SparkSession.active().streams.removeListener(self.late)
 
     def rows_dropped_by_watermark(self) -> int:
-        """Rows the stateful operators dropped as late, summed over recent progress."""
-        total = 0
-        for q in self.queries.values():
-            for p in q.recentProgress:
-                for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-                    total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-        return total
+        """Rows that the stateful operators have dropped as late since the start."""
+        return self.late.total if self.late else 0
 
 
 def spread_stream(messages: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -130,40 +168,40 @@ def subscriber_feature_stream(messages: DataFrame, seconds: int = 120, delay: st
 def land_batch(batch: DataFrame, number: int, table: str | None, dead_letters: str | None, ledger: str) -> None:
     """Write the messages of one micro-batch that no earlier one has written.
 
+    Valid events go to ``table``, or rejected payloads under ``dead_letters``.
     ``ledger`` keeps ``message_id`` and publish day of each batch, and only the
     days of this batch are looked up. The batch's entry is written before its
-    rows and holds their ProcessingTime, so a replay after a failure finds out
-    whether the rows have reached the table. Dead letters have a folder for
-    each batch, which a replay replaces.
+    rows and holds their ProcessingTime, so a replay after a failure finds the
+    rows that have reached the table, and appends just the others. Dead letters
+    have a folder for each batch, which a replay replaces.
     """
     spark = batch.sparkSession
-    known = spark.read.schema(LEDGER).option("basePath", ledger).parquet(ledger) if _exists(spark, ledger) else None
     parsed = parse_messages(batch.select("message_id", "publish_time", "data"))
-    parsed = dedup_messages(parsed.withColumn("day", F.to_date("publish_time")))
-    stamp = None
-    if known is not None:
-        own = known.where(F.col("batch") == number).select("written").first()
-        stamp = own and own.written
-        earlier = known.where(F.col("batch") < number).select("message_id", "day")
-        parsed = parsed.join(earlier, ["message_id", "day"], "left_anti")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.where(F.col("stage").isNull() if table else F.col("stage").isNotNull())
+    parsed = dedup_messages(parsed.withColumn("day", F.to_date("publish_time"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        days, stamp, fresh = on_days_of(parsed), None, parsed
+        if _exists(spark, ledger):
+            known = spark.read.schema(LEDGER).option("basePath", ledger).parquet(ledger)
+            own = known.where(F.col("batch") == number).select("written").first()
+            stamp = own and own.written
+            earlier = known.where((F.col("batch") < number) & days).select("message_id", "day")
+            fresh = parsed.join(earlier, ["message_id", "day"], "left_anti")
         replayed = stamp is not None
         if not replayed:
             stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-            entry = parsed.select("message_id", F.lit(stamp).cast("timestamp").alias("written"), "day", F.lit(number).alias("batch"))
+            entry = fresh.select("message_id", F.lit(stamp).cast("timestamp").alias("written"), "day", F.lit(number).alias("batch"))
             _overwrite(entry, ledger, "parquet", "batch", "day")
         if dead_letters:
-            rejects = parsed.where(F.col("stage").isNotNull())
-            rejects = rejects.select("message_id", "data", "error", "stage", F.lit(number).alias("batch"))
+            rejects = fresh.select("message_id", "data", "error", "stage", F.lit(number).alias("batch"))
             _overwrite(rejects, dead_letters, "parquet", "stage", "batch")
         if table:
-            rows = to_flows(parsed.where(F.col("stage").isNull()))
-            rows = rows.withColumn("ProcessingTime", F.lit(stamp).cast("timestamp")).select(*RAW_LOG_COLUMNS)
+            rows = to_flows(fresh).withColumn("ProcessingTime", F.lit(stamp).cast("timestamp")).select(*RAW_LOG_COLUMNS)
             rows = rows.withColumn("day", F.to_date("publishTime"))
-            landed = replayed and not spark.table(table).where(F.col("ProcessingTime") == F.lit(stamp)).isEmpty()
-            if not landed:
-                insert_day_partitioned(rows, table, tiebreak="publishTime")
+            if replayed:
+                landed = spark.table(table).where(days & (F.col("ProcessingTime") == F.lit(stamp)))
+                rows = rows.exceptAll(landed.select(*rows.columns))
+            insert_day_partitioned(rows, table, tiebreak="publishTime")
     finally:
         parsed.unpersist()
 
@@ -185,13 +223,15 @@ def _overwrite(rows: DataFrame, path: str, kind: str, *columns: str) -> None:
 def start_landing(
     messages: DataFrame, checkpoint: str, table: str | None = None, dead_letters: str | None = None, trigger=None
 ) -> StreamingQuery:
-    """Land a message stream: valid events in ``table``, rejected payloads under ``dead_letters``.
+    """Land one output of a message stream: valid events in ``table``, or rejected payloads under ``dead_letters``.
 
-    Either may be left out. Checks that the table exists before starting and
-    fails otherwise. Rows already in the table stay as they are, and batch jobs
-    can go on appending to it.
+    Checks that the table exists before starting and fails otherwise. Rows
+    already in the table stay as they are, and batch jobs can go on appending
+    to it.
     """
     spark = messages.sparkSession
+    if (table is None) == (dead_letters is None):
+        raise ValueError("give either a table or a folder for dead letters")
     if table and not spark.catalog.tableExists(table):
         raise ValueError(f"raw log table {table} does not exist; create it first")
 
@@ -248,20 +288,22 @@ def run_feature_stream(
     spread: int | None = None,
     partitions: int | None = None,
 ) -> StreamRun:
-    """Start the stream job's two queries over ``messages`` (a streaming
+    """Start the stream job's three queries over ``messages`` (a streaming
     DataFrame of envelopes). Outputs and checkpoints live under ``out``;
     restarting with the same ``out`` resumes from the checkpoints.
     ``spread`` is passed to :func:`spread_stream`; ``partitions`` sets the
     state partitions (see :func:`state_partitions`)."""
     run = StreamRun()
+    run.count_late_rows(messages.sparkSession)
     run.paths = {
         "features": f"{out}/aggregate",
         "dead_letters": f"{out}/badletters",
     }
     messages = spread_stream(messages, spread)
     with state_partitions(messages.sparkSession, partitions):
-        run.queries["landing"] = start_landing(
-            messages, f"{out}/_checkpoints/landing", raw_table, run.paths["dead_letters"], trigger
+        run.queries["raw"] = start_raw_append(messages, raw_table, f"{out}/_checkpoints/raw", trigger)
+        run.queries["dead_letters"] = start_landing(
+            messages, f"{out}/_checkpoints/dead_letters", dead_letters=run.paths["dead_letters"], trigger=trigger
         )
         run.queries["features"] = start_json_sink(
             feature_stream(messages, seconds, delay), run.paths["features"], f"{out}/_checkpoints/features", trigger
@@ -394,8 +436,6 @@ def run_synthetic_load(spark: SparkSession, generated: str, out: str, raw_table:
     """Load-test the stream path: publish generated envelopes (landed under
     ``generated``) to a topic, run the stream job on the topic, wait for all
     input, and record events per second parsed and aggregated."""
-    import time
-
     from flowlens.streaming.sources import read_message_stream, write_message_stream
 
     topic = f"{out}/topic"

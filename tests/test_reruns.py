@@ -5,6 +5,7 @@ import os
 import tempfile
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import parse_payloads
@@ -43,9 +44,10 @@ def test_landing_keeps_old_late_and_later_rows(spark):
     messages.append_raw_log(messages.raw_log_rows(spark.read.parquet(f"{base}/batch"), NOON), table)
 
     def run():
-        q = jobs.start_landing(read_message_stream(spark, topic, 1), f"{base}/cp", table, f"{base}/badletters")
-        q.processAllAvailable()
-        q.stop()
+        for name, output in (("raw", {"table": table}), ("dead", {"dead_letters": f"{base}/badletters"})):
+            q = jobs.start_landing(read_message_stream(spark, topic, 1), f"{base}/{name}", **output)
+            q.processAllAvailable()
+            q.stop()
 
     late = NOON - timedelta(minutes=30)
     _send(spark, topic, ("a", NOON, True), ("b", NOON, False))
@@ -65,12 +67,69 @@ def test_a_replayed_batch_writes_nothing_twice(spark):
     create_raw_log_table(spark, table, f"{base}/raw")
     _send(spark, f"{base}/one", ("a", NOON, True), ("b", NOON, False))
     batch = spark.read.parquet(f"{base}/one")
-    for _ in range(2):
-        jobs.land_batch(batch, 0, table, f"{base}/badletters", f"{base}/ledger")
-    jobs.land_batch(batch, 1, table, f"{base}/badletters", f"{base}/ledger")
+    for number in (0, 0, 1):
+        jobs.land_batch(batch, number, table, None, f"{base}/ledger")
+        jobs.land_batch(batch, number, None, f"{base}/badletters", f"{base}/dead-ledger")
     assert spark.table(table).count() == 1 and spark.read.parquet(f"{base}/badletters").count() == 1
 
 
+def test_a_replay_completes_a_half_written_batch(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="half-")
+    table = "raw_" + os.path.basename(base).replace("-", "_")
+    create_raw_log_table(spark, table, f"{base}/raw")
+    # Two days, and two messages with equal events.
+    times = [NOON, NOON, NOON + timedelta(seconds=1), NOON + timedelta(days=1), NOON + timedelta(days=2)]
+    _send(spark, f"{base}/one", *((str(i), t, True) for i, t in enumerate(times)))
+    batch, insert = spark.read.parquet(f"{base}/one"), jobs.insert_day_partitioned
+
+    def stop_half_way(rows, *args, **options):
+        insert(rows.orderBy("publishTime").limit(3), *args, **options)
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(jobs, "insert_day_partitioned", stop_half_way)
+    with pytest.raises(RuntimeError, match="executor lost"):
+        jobs.land_batch(batch, 0, table, None, f"{base}/ledger")
+    assert spark.table(table).count() == 3
+    monkeypatch.setattr(jobs, "insert_day_partitioned", insert)
+    for _ in range(2):
+        jobs.land_batch(batch, 0, table, None, f"{base}/ledger")
+        assert sorted(r.publishTime for r in spark.table(table).collect()) == times
+
+
+def test_an_interrupted_backfill_leaves_every_day_old_or_new(spark, small, monkeypatch):
+    base = tempfile.mkdtemp(prefix="stopped-")
+    table = "features_" + os.path.basename(base).replace("-", "_")
+    feature_store.create_feature_table(spark, table, f"{base}/table")
+    features = spark.read.parquet(f"{small}/window_features.parquet")
+    feature_store.load_store(features, table)
+    first, second = date(2025, 6, 2), date(2025, 6, 3)
+    new = features.where(F.to_date("windowStart") == F.lit(first)).withColumn("NumRecords", F.lit(-1).cast("long"))
+
+    def state():
+        rows = spark.table(table).groupBy("day").agg(F.count("*"), F.min("NumRecords") == -1).collect()
+        return {r[0]: (r[1], r[2]) for r in rows if r[0] in (first, second)}
+
+    old = state()
+    after = {first: (new.count(), True)}
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as at:
+        at.setattr(feature_store, "insert_day_partitioned", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            feature_store.replace_days(new, table, first, second)
+    assert state() == old
+    with monkeypatch.context() as at:
+        at.setattr(spark.__class__, "sql", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            feature_store.replace_days(new, table, first, second)
+    assert state() == old | after
+    for _ in range(2):
+        feature_store.replace_days(new, table, first, second)
+        assert state() == after
+
+
 def test_smaller_reruns_replace_the_archive_and_the_anomalies(spark, small):
     base = tempfile.mkdtemp(prefix="rerun-")
     whole = spark.read.parquet(f"{small}/flow_messages.parquet")
