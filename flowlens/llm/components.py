@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from flowlens.session import ensure_checkpoint_dir
 
+#: Links, at 16 bytes each, that one task reads at least, and that it can join whatever node they belong to.
+TASK_LINKS = 500_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of the links ``(a, b)``; a component is its smallest node.
@@ -24,6 +27,8 @@ def components(links: DataFrame) -> DataFrame:
     links, before = links.distinct().checkpoint(), None
     while (state := _fingerprint(links)) != before:
         before = state
+        # Few links in many partitions would cost each shuffle of a round many small files.
+        links = links.coalesce(state[0] // TASK_LINKS + 1)
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"), F.count("*").alias("n"))
         large = _with_low(both.where("b > a"), low, state[0]).select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -38,10 +43,13 @@ def components(links: DataFrame) -> DataFrame:
 def _with_low(rows: DataFrame, low: DataFrame, links: int) -> DataFrame:
     """Join ``low`` to the rows by their node ``a``.
 
-    Nodes that have more than a thousandth of all links are fewer than some
-    thousand, so their minima are broadcast; the other nodes' rows are shuffled.
+    Where all links fit in a task, a plain join does. Otherwise, nodes that have
+    more than a thousandth of all links are fewer than some thousand, so their
+    minima are broadcast, and only the other nodes' rows are shuffled.
     """
-    many = F.col("n") > links // 1000 + 1000
+    if links <= TASK_LINKS:
+        return rows.join(low.drop("n"), "a")
+    many = F.col("n") > links // 1000
     busy = F.broadcast(low.where(many).select("a", F.col("low").alias("busy")))
     marked = rows.join(busy, "a", "left")
     others = marked.where("busy is null").drop("busy").join(low.where(~many).drop("n"), "a")

@@ -157,3 +157,15 @@ def test_fingerprints_of_odd_texts(spark):
     assert _likeness(spark, [(prints[0], prints[1]), (prints[0], prints[3]), (prints[3], prints[4])]) == [1, 0, 0]
     nothing = fingerprints.lexicon(docs.limit(0))
     assert nothing.count() == 0 and len(_fingerprints(spark, ["a"], nothing)) == 1
+
+
+@pytest.mark.parametrize("task_links", [0, 500_000])
+def test_components_of_a_busy_node_and_of_chains(spark, monkeypatch, task_links):
+    from flowlens.llm import components
+
+    monkeypatch.setattr(components, "TASK_LINKS", task_links or 1)
+    star = [(7, n) for n in range(100, 3100)]
+    chains = [(10_000 + n, 10_001 + n) for n in range(60) if n % 20 != 19]
+    links = spark.createDataFrame([*star, *chains, (5, 5), (None, 3)], "a long, b long")
+    want = {7: 7} | {n: 7 for _, n in star} | {10_000 + n: 10_000 + n // 20 * 20 for n in range(60)}
+    assert {r.node: r.component for r in components.components(links).collect()} == want
