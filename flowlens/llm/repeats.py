@@ -146,7 +146,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False, word
         one = F.min(F.struct("key", "anchor", "low", "high")).alias("one")
         equal = saved(rows.groupBy("core", "whole").agg(F.count("*").alias("n"), one), f"equal-{level}")
         again = equal.where("n > 1").select("core", "whole")
-        repeats.append(rows.join(again, ["core", "whole"]).select("key", "low", "high"))
+        repeats.append(rows.join(again, ["core", "whole"], "left_semi").select("key", "low", "high"))
         if cut != 1:
             # Unequal runs with a common core part somewhere. Of equal runs, one is enough to compare with.
             parted = equal.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
@@ -159,7 +159,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False, word
         short = map_batches(texts.select("key", "text"), _short_passages(length, words), "key long, low long, high long, whole binary")
         short = saved(short, "short")
         again = saved(short.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole"), "short-again")
-        repeats.append(short.join(again, "whole").select("key", "low", "high"))
+        repeats.append(short.join(again, "whole", "left_semi").select("key", "low", "high"))
 
     spans = repeats[0]
     for more in repeats[1:]:
