@@ -26,6 +26,9 @@ LINE_FIELDS = [
 ]
 
 
+DEAD_LINE = "path string, line_no long, line string, error string"
+
+
 def read_lines_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "flow_lines").select("path", "line_no", "line")
 
@@ -60,9 +63,15 @@ def parse_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def line_dead_letters_job(spark: SparkSession, root: str) -> DataFrame:
-    """Invalid landed lines, split into bad JSON and bad rows."""
-    return line_dead_letters(read_lines_table(spark, root))
+def line_dead_letters_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write invalid landed lines under ``out/badletters/json`` and ``out/badletters/row``; return them read back."""
+    out = out or shared_dir(spark, "line_dead_letters")
+    write_line_dead_letters(line_dead_letters(read_lines_table(spark, root)), f"{out}/badletters")
+    stages = [
+        spark.read.text(f"{out}/badletters/{stage}").select(F.from_json("value", DEAD_LINE).alias("dead"), F.lit(stage).alias("stage"))
+        for stage in ("json", "row")
+    ]
+    return stages[0].union(stages[1]).select("dead.path", "dead.line_no", "dead.line", "stage", "dead.error")
 
 
 def write_features_json(features: DataFrame, path: str) -> None:

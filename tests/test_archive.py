@@ -69,3 +69,11 @@ def test_feature_files_round_trip(spark, small):
     write_features_json(feats, out)
     back = read_features(spark, out)
     assert back.exceptAll(feats).count() == 0 and feats.exceptAll(back).count() == 0
+
+
+def test_rejected_lines_are_written_and_come_back_unchanged(spark, small, tmp_path):
+    got = lines.line_dead_letters_job(spark, small, str(tmp_path))
+    want = lines.line_dead_letters(lines.read_lines_table(spark, small))
+    assert got.columns == want.columns and want.count() > 0
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert {p.name for p in (tmp_path / "badletters").iterdir()} == {"json", "row"}
