@@ -18,7 +18,7 @@ from flowlens.operators.features import flow_features
 from flowlens.operators.flows import parse_lines, processing_time, rejected, valid
 from flowlens.schemas import FEATURES
 from flowlens.session import job, shared_dir
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import number_lines, read_table, scan_lines
 
 LINE_FIELDS = [
     "subscriberId", "srcIP", "srcPort", "dstIP", "dstPort", "txBytes", "rxBytes",
@@ -35,7 +35,11 @@ def read_lines_table(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as typed flow events: path, line_no, the 12 values, times parsed."""
-    return valid(parse_lines(lines)).select(
+    return _typed(parse_lines(lines))
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
+    return valid(parsed).select(
         "path", "line_no",
         "subscriberId", "srcIP", "srcPort", "dstIP", "dstPort", "txBytes", "rxBytes",
         F.col("startTs").alias("startTime"), F.col("endTs").alias("endTime"),
@@ -45,14 +49,20 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def line_dead_letters(lines: DataFrame) -> DataFrame:
     """Invalid lines unchanged, with stage ``json`` or ``row`` and the reason."""
-    return rejected(parse_lines(lines)).select("path", "line_no", "line", "stage", "error")
+    return _dead(parse_lines(lines))
+
+
+def _dead(parsed: DataFrame) -> DataFrame:
+    return rejected(parsed).select("path", "line_no", "line", "stage", "error")
 
 
 def line_features(lines: DataFrame, seconds: int = 120) -> DataFrame:
     """Window features of valid lines, event time = parsed endTime."""
-    flows = typed_lines(lines).withColumn(
-        "duration", seconds_between(F.col("startTime"), F.col("endTime"))
-    )
+    return _features(parse_lines(lines), seconds)
+
+
+def _features(parsed: DataFrame, seconds: int) -> DataFrame:
+    flows = _typed(parsed).withColumn("duration", seconds_between(F.col("startTime"), F.col("endTime")))
     return flow_features(flows, "endTime", seconds)
 
 
@@ -118,9 +128,39 @@ def text_backfill_job(
     replacing what a previous run wrote there. Returns the features read back.
     """
     out = out or shared_dir(spark, "text_backfill")
-    lines = read_lines_table(spark, root)
-    features = line_features(lines, seconds).withColumn("ProcessingTime", processing_time(now))
-    write_features_json(features, f"{out}/aggregate")
-    write_line_dead_letters(line_dead_letters(lines), f"{out}/badletters")
+    parsed = parse_lines(read_lines_table(spark, root))
+    # Valid lines are not needed as text any more.
+    parsed = parsed.withColumn("line", F.when(F.col("stage").isNotNull(), F.col("line")))
+    write_backfill(_stored(parsed), out, now, seconds)
     schema = T.StructType(FEATURES.fields + [T.StructField("ProcessingTime", T.TimestampType())])
     return spark.read.schema(schema).option("timestampFormat", EVENT_TIME_OUT).json(f"{out}/aggregate")
+
+
+def _stored(parsed: DataFrame) -> DataFrame:
+    """Parsed lines written to the shared folder, so that several outputs share one parse."""
+    store = shared_dir(parsed.sparkSession, "parsed_lines")
+    parsed.write.parquet(store)
+    return parsed.sparkSession.read.parquet(store)
+
+
+def write_backfill(parsed: DataFrame, out: str, now: datetime | None = None, seconds: int = 120) -> None:
+    """Write the features of valid lines under ``out/aggregate`` and rejected lines under ``out/badletters``."""
+    features = _features(parsed, seconds).withColumn("ProcessingTime", processing_time(now))
+    write_features_json(features, f"{out}/aggregate")
+    write_line_dead_letters(_dead(parsed), f"{out}/badletters")
+
+
+@job
+def landed_files_job(
+    spark: SparkSession, pattern: str, out: str | None = None, now: datetime | None = None, seconds: int = 120
+) -> DataFrame:
+    """Run the text backfill from landed files, given by path pattern.
+
+    Files may be of any size: many tasks read a large one. Writes what
+    :func:`text_backfill_job` writes. Returns every line with its file, its
+    place there from 1 and the stage that rejected it, NULL if it is valid.
+    """
+    out = out or shared_dir(spark, "landed_files")
+    parsed = number_lines(_stored(parse_lines(scan_lines(spark, pattern))))
+    write_backfill(parsed, out, now, seconds)
+    return parsed.select("path", "line_no", "line", "stage")

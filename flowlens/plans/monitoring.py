@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.plans.raw_log import read_raw_log
-from flowlens.session import job
+from flowlens.session import job, shared_dir
 
 # Reference SQL (DuckDB, tables as views under their names).
 LATE_DROPS_SQL = """
@@ -130,3 +130,59 @@ def protocol_flag_usage(raw: DataFrame) -> DataFrame:
 @job
 def protocol_flag_usage_job(spark: SparkSession, root: str) -> DataFrame:
     return protocol_flag_usage(read_raw_log(spark, root))
+
+
+# ---- destinations contacted in a sliding window ---------------------------------
+
+
+def minute_summaries(raw: DataFrame, size: int = 13) -> DataFrame:
+    """Flows per minute and subscriber, with sketches of the destinations and endpoints contacted.
+
+    A sketch starts small and grows to ``2 ** size`` registers at most. Rows
+    without a publish time are left out; a missing address or port counts as
+    no destination or endpoint.
+    """
+    endpoint = F.concat("dstIP", F.lit("|"), F.col("dstPort").cast("string"))
+    return (
+        raw.where(F.col("publishTime").isNotNull())
+        .groupBy(F.date_trunc("minute", "publishTime").alias("minute"), "subscriberId")
+        .agg(
+            F.count(F.lit(1)).alias("flows"),
+            F.hll_sketch_agg("dstIP", size).alias("destinations"),
+            F.hll_sketch_agg(endpoint, size).alias("endpoints"),
+        )
+    )
+
+
+def sliding_spread(summaries: DataFrame, minutes: int = 10) -> DataFrame:
+    """Flows and estimated destinations and endpoints per subscriber in windows of ``minutes``.
+
+    A window starts at every whole minute. It is merged from the summaries of
+    its minutes, so flows are not read again. At the default sketch size the
+    standard error is about 1.2 %.
+    """
+    back = F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("back")
+
+    def merged(sketch: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(0)).cast("long").alias(sketch)
+
+    return (
+        summaries.select("*", back)
+        .groupBy(
+            F.timestamp_seconds(F.unix_seconds("minute") - F.col("back") * F.lit(60)).alias("windowStart"), "subscriberId"
+        )
+        .agg(F.sum("flows").alias("flows"), merged("destinations"), merged("endpoints"))
+    )
+
+
+@job
+def destination_scan_watch_job(spark: SparkSession, root: str, out: str | None = None, minutes: int = 10) -> DataFrame:
+    """How many destinations each subscriber contacts in a sliding window: a sudden spread suggests a scan.
+
+    The summaries per minute are kept under ``out``, by day; windows of any
+    other length can be made from them with :func:`sliding_spread`.
+    """
+    out = out or shared_dir(spark, "minute_summaries")
+    summaries = minute_summaries(read_raw_log(spark, root)).withColumn("day", F.to_date("minute"))
+    summaries.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(out)
+    return sliding_spread(spark.read.parquet(out), minutes)

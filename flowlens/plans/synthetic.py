@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.features import flow_features
-from flowlens.schemas import PROTOCOLS, TCP_FLAGS
-from flowlens.session import job
+from flowlens.schemas import MESSAGE, PROTOCOLS, TCP_FLAGS
+from flowlens.session import job, shared_dir
 from flowlens.sources.tables import read_table
 
 # Generator constants: the byte-rate range per second of lag, the lag range,
@@ -35,6 +35,8 @@ ANOMALY_FACTOR = 20
 PORT_LOW, PORT_HIGH = 1000, 5000
 MIN_EVENTS = 5
 DEFAULT_SEED = 42
+#: Sessions a minute of the deployed load, about 2,000 events a second.
+DEPLOYED_SESSIONS = 10_000
 
 
 def draw(seed: int, *keys: Column | str) -> Column:
@@ -133,10 +135,33 @@ def synth_flows_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) ->
 
 
 @job
-def synth_traffic_job(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generated events as JSON message envelopes ``(session_id, data, publish_time)``."""
+def synth_traffic_job(
+    spark: SparkSession,
+    root: str,
+    seed: int = DEFAULT_SEED,
+    sessions_per_minute: int = DEPLOYED_SESSIONS,
+    interval: str = "0 seconds",
+    out: str | None = None,
+) -> DataFrame:
+    """Publish generated events as JSON message envelopes to the topic ``out/topic``.
+
+    Each micro-batch publishes one minute's sessions. Batches follow one
+    another every ``interval``: at once by default, as fits a backlog; in real
+    time with "1 minute". Returns ``(session_id, data, publish_time)`` as the
+    topic holds them.
+    """
+    from flowlens.streaming.jobs import publish_paced
+
+    out = out or shared_dir(spark, "synth_traffic")
     sessions, pool = read_sessions(spark, root)
-    return envelopes(synth_flows(sessions, pool, seed)).select("session_id", "data", "publish_time")
+    write_paced(envelopes(synth_flows(sessions, pool, seed)), f"{out}/generated", sessions_per_minute)
+    query = publish_paced(spark, f"{out}/generated", f"{out}/topic", f"{out}/checkpoint", interval)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    session = F.regexp_replace("message_id", "-[0-9]+$", "").cast("long").alias("session_id")
+    return spark.read.schema(MESSAGE).parquet(f"{out}/topic").select(session, "data", "publish_time")
 
 
 def synth_messages(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

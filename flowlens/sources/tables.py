@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from flowlens.schemas import FEATURES, STORED_FEATURES
+from flowlens.session import shared_dir
 
 # The Avro file source by class name: it resolves wherever the Avro module is on
 # the classpath, whether or not the short name "avro" is registered.
@@ -39,22 +41,43 @@ def read_avro_archive(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(pattern)
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Scan landed JSON-lines files as ``(path, line_no, line)``.
+def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Scan landed text files of any size as ``(path, block, place, line)``.
 
-    ``line_no`` is 1-based within each file. Files are read whole
-    (``wholetext``) and split into lines in the JVM; one landed file is
-    bounded by the publisher's rotation, so a file per task is safe.
+    A large file is read by many tasks, each of which takes one ``block``;
+    ``place`` orders the lines of a block. Store the scan, then let
+    :func:`number_lines` turn both into line numbers. A line ends at a line
+    feed, together with a carriage return just before it, and nowhere else.
     """
-    from pyspark.sql import functions as F
+    line = F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    return spark.read.option("lineSep", "\n").text(pattern).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        line.alias("line"),
+    )
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Replace ``block`` and ``place`` of a stored scan by ``line_no``, counted from 1 in each file.
 
-    files = spark.read.text(pattern, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value")
+    Only one row a block is put in order: a block starts after the lines of all blocks before it.
+    """
+    blocks = stored.groupBy("path", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    offsets = blocks.select("path", "block", (before - F.col("first") + 1).alias("offset"))
+    others = [c for c in stored.columns if c not in ("path", "block", "place")]
+    return stored.join(offsets, ["path", "block"]).select(
+        "path", (F.col("place") + F.col("offset")).alias("line_no"), *others
     )
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select(
-        "path", F.posexplode(F.split(body, "\n")).alias("pos", "line")
-    ).select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Landed text files as ``(path, line_no, line)``, stored once in the shared folder."""
+    store = shared_dir(spark, "lines")
+    scan_lines(spark, pattern).write.parquet(store)
+    return number_lines(spark.read.parquet(store))
 
 
 def read_features(spark: SparkSession, pattern: str, stored: bool = False) -> DataFrame:

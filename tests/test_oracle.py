@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from flowlens.plans import feature_store, messages, model, monitoring, raw_log
+from flowlens.plans import feature_store, messages, model, monitoring, raw_log, sessions
 
 TABLES = ["flow_messages", "flow_log", "window_features", "traffic_sessions"]
 
@@ -25,6 +25,9 @@ CASES = [
     (messages.message_dedup_job, messages.MESSAGE_DEDUP_SQL),
     (monitoring.late_drops_job, monitoring.LATE_DROPS_SQL),
     (monitoring.protocol_flag_usage_job, monitoring.PROTOCOL_FLAG_USAGE_SQL),
+    (sessions.time_between_requests_job, sessions.TIME_BETWEEN_REQUESTS_SQL),
+    (sessions.session_rebuild_job, sessions.SESSION_REBUILD_SQL),
+    (sessions.traffic_overlap_job, sessions.TRAFFIC_OVERLAP_SQL),
 ]
 
 
