@@ -125,3 +125,26 @@ def approx_unique_sources(flows: DataFrame, time_col: str, seconds: int, size: i
         F.col("window.start").alias("windowStart"),
         "subscriberId", "dstIP", "UniqueIPs", "UniquePorts", "NumRecords",
     )
+
+
+def busiest_destinations(flows: DataFrame, time_col: str, top: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``top`` destinations of each hour by number of flows, in memory of a bounded size.
+
+    A frequent-items sketch counts ``tracked`` destinations for each hour, however
+    many there are. ``time_col`` is a time or a shorter window. Returns
+    ``hourStart, rank, dstIP, flows, max_error``: the
+    true number is at most ``flows``, and at least ``flows - max_error``. No
+    destination that is left out has more flows than the last one listed. Flows
+    without a destination are not counted. An hour can only list fewer than
+    ``top`` if more destinations than are tracked were all about equally busy.
+    """
+    # A sketch of 2 ** k counters, of which three quarters are used, is off by 3.5 / 2 ** k of all flows at most.
+    counters = 1 << (4 * tracked // 3).bit_length()
+    agg = flows.where(F.col("dstIP").isNotNull()).groupBy(F.window(F.col(time_col), "1 hour").alias("hour")).agg(
+        F.expr(f"approx_top_k(dstIP, {int(top)}, {int(tracked)})").alias("found"),
+        F.floor(F.count(F.lit(1)) * 3.5 / counters).alias("max_error"),
+    )
+    listed = agg.select(F.col("hour.start").alias("hourStart"), F.posexplode("found").alias("at", "found"), "max_error")
+    return listed.select(
+        "hourStart", (F.col("at") + 1).alias("rank"), "found.item", F.col("found.count").alias("flows"), "max_error"
+    ).withColumnRenamed("item", "dstIP")

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from flowlens.functions.times import EVENT_TIME_OUT, seconds_between
 from flowlens.operators.features import (
+    busiest_destinations,
     flow_features,
     subscriber_window_features,
     window_features,
@@ -165,6 +166,17 @@ def subscriber_feature_stream(messages: DataFrame, seconds: int = 120, delay: st
     return subscriber_window_features(flows)
 
 
+def busiest_destination_stream(messages: DataFrame, top: int = 10, delay: str | int | float = 0) -> DataFrame:
+    """The ``top`` destinations of each hour of a message stream, emitted once when the hour closes.
+
+    See :func:`flowlens.operators.features.busiest_destinations`. Message ids are
+    kept for two minutes only, which is enough to leave copies out, since they
+    share their publish time.
+    """
+    flows = windowed_flow_stream(messages, 120, delay).select("window", "dstIP")
+    return busiest_destinations(flows, "window", top)
+
+
 def land_batch(batch: DataFrame, number: int, table: str | None, dead_letters: str | None, ledger: str) -> None:
     """Write the messages of one micro-batch that no earlier one has written.
 
