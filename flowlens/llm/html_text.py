@@ -135,37 +135,41 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 
 def fit_weights(pages: DataFrame, rows: int = LABELLED_PAGES) -> dict[str, float]:
-    """Weights of words by their element, from at most ``rows`` labelled pages.
+    """Weights of words by their element, from at most ``rows`` different labelled pages.
 
     Pages that mark their article with an ``article`` or ``main`` element are
     the labelled ones: what stands in it is article, all else is not. A weight
     is the log-odds of a word in such an element to be article, between -4 and
     4; ``<element>`` is that of the tag itself, never above 0. There is one
-    weight for each HTML element name, so the result does not grow with the pages.
+    weight for each name of an element in the sample, whose size is fixed.
     """
 
     def count(batch: pa.RecordBatch) -> pa.Table | None:
-        rows = []
-        for page in batch["html"].to_pylist():
-            found = [(e, inside, t.count(" ") + 1) for t, e, inside in blocks(page.decode("utf-8", "replace"))]
-            if any(inside for _, inside, _ in found):
-                rows += [{"element": e[:20], "inside": i, "words": n} for e, i, n in found]
-        schema = pa.schema([("element", pa.string()), ("inside", pa.bool_()), ("words", pa.int64())])
-        return pa.Table.from_pylist(rows, schema) if rows else None
-
+        out = []
+        for key, page in zip(batch["key"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            found = list(blocks(page.decode("utf-8", "replace")))
+            if not any(inside for _, _, inside in found):
+                continue
+            sums: dict[str, list[int]] = {}
+            for text, element, inside in found:
+                row = sums.setdefault(element, [0, 0, 0, 0])
+                row[not inside] += text.count(" ") + 1
+                row[2 + (not inside)] += 1
+            out += [dict(zip(names, (key, element, *row), strict=True)) for element, row in sums.items()]
+        return pa.Table.from_pylist(out, schema) if out else None
+
+    totals = ["good", "bad", "good_tags", "bad_tags"]
+    names = ["key", "element", *totals]
+    schema = pa.schema([(n, pa.string() if n == "element" else pa.int64()) for n in names])
+    columns = "key long, element string, good long, bad long, good_tags long, bad_tags long"
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
-    sample = labelled.orderBy(F.xxhash64("url", "html")).limit(rows).select(whole_text("html").alias("html"))
-    counts = map_batches(sample, count, "element string, inside boolean, words long").groupBy("element")
-    inside, outside = F.col("inside").cast("int"), (~F.col("inside")).cast("int")
-    counts = counts.agg(
-        F.sum(F.col("words") * inside).alias("good"),
-        F.sum(F.col("words") * outside).alias("bad"),
-        F.sum(inside).alias("good_tags"),
-        F.sum(outside).alias("bad_tags"),
-    )
-    # Elements of a rare name say nothing; there are fewer than 200 known names.
+    labelled = labelled.select(F.xxhash64("url", "html").alias("key"), whole_text("html").alias("html"))
+    # Only hashes are put in order; the pages are read where they are, and copies of a page count once.
+    chosen = F.broadcast(labelled.select("key").distinct().orderBy("key").limit(rows))
+    counts = map_batches(labelled.join(chosen, "key", "left_semi"), count, columns)
+    counts = counts.distinct().groupBy("element").agg(*(F.sum(n).alias(n) for n in totals))
     weights = {"word": 1.0}
-    for row in counts.orderBy(F.desc(F.col("good") + F.col("bad")), "element").limit(200).collect():
+    for row in counts.collect():
         weights[row.element] = max(-4.0, min(4.0, math.log((row.good + 1) / (row.bad + 1))))
         weights[f"<{row.element}>"] = max(-4.0, min(0.0, math.log((row.good_tags + 1) / (row.bad_tags + 1))))
     return weights

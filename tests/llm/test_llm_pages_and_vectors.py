@@ -27,6 +27,29 @@ def test_articles_are_extracted_whole(spark):
     assert html_text.fit_weights(df.where("false")) == {"word": 1.0}
 
 
+def test_copies_of_a_page_count_once(spark):
+    name = "x-" + "long" * 10
+    other = f"<main><p>a b c</p></main><{name}>d e</{name}>"
+    one = spark.createDataFrame([(1, "u", PAGE), (2, "v", other)], "page_id long, url string, html string")
+    copies = one.union(spark.createDataFrame([(k, "u", PAGE) for k in range(3, 40)], one.schema)).repartition(5)
+    weights = html_text.fit_weights(one)
+    assert html_text.fit_weights(copies) == weights and weights[name] < 0
+    assert len(html_text.fit_weights(copies, rows=1)) < len(weights)
+
+
+def test_the_best_run_is_that_of_all_runs():
+    rng = np.random.default_rng(3)
+    weights = {"word": 1.0, "p": 1.5, "li": -2.0, "td": 0.5, "<p>": -1.0, "<li>": -1.5, "h2": -0.5}
+    for _ in range(200):
+        kinds = rng.choice(["p", "li", "h2", "td"], rng.integers(1, 9))
+        page = "".join(f"<{k}>{' '.join(['w' + str(n)] * rng.integers(1, 6))}</{k}>" for n, k in enumerate(kinds))
+        found = [(t, (t.count(" ") + 1) * weights[e] + weights.get(f"<{e}>", 0)) for t, e, _ in html_text.blocks(page)]
+        sums = {(a, b): sum(v for _, v in found[a:b]) for a in range(len(found)) for b in range(a + 1, len(found) + 1)}
+        text = html_text.main_text(page, weights)
+        runs = {" ".join(t for t, _ in found[a:b]): total for (a, b), total in sums.items()}
+        assert runs[text] == max(sums.values()) if text else max(sums.values()) <= 0
+
+
 def test_names_with_a_word_of_menus_keep_their_text():
     kept = """<h2 id="social-impact">One</h2><section id="related-work"><h3 id=search>two</h3><p class="share-price">three</p></section>
     <section id="navigation">four</section><p id="menu">five</p><div class="section" id="cookies">six</div><b data-role="search">seven</b>"""
