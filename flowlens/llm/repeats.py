@@ -178,7 +178,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: bool = False, word
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, span)], ["kept", "spans"])
 
     n_bytes = F.length("text").cast("long")
-    out = texts.join(spans, "key", "left").withColumn("cut", cut_out("text", "runs"))
+    # A filter on the result would otherwise be pushed below the cut, with a second cut of its own.
+    out = texts.join(spans, "key", "left").withColumn("cut", cut_out.asNondeterministic()("text", "runs"))
     return out.select(
         "doc_id",
         "cut.kept",
