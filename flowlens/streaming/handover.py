@@ -59,7 +59,7 @@ def load_history(archive: DataFrame, table: str, switch: datetime, out: str, sec
     """Fill the feature store ``table`` with the windows that end by ``switch``.
 
     ``archive`` holds message envelopes, complete up to the switch; later ones
-    are ignored. Rejected payloads go to ``out/badletters/history``, and the
+    are ignored, and it may be empty. Rejected payloads go to ``out/badletters/history``, and the
     messages of the window that holds the switch to ``out/handover``. Parsed
     messages are stored once for both outputs. The job can be repeated after
     an interruption, but not once the stream has started.
