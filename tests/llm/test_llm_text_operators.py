@@ -286,6 +286,23 @@ def test_search_equals_scoring_every_text(spark, nothing, monkeypatch, k):
     assert search.search(nothing, nothing).count() == 0
 
 
+def test_search_sends_each_query_once(spark, monkeypatch):
+    texts = [(i, made_up(i, 40, 300)) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    asked, sent, found = docs.where("doc_id % 20 = 0"), [], []
+    for words in (10_000, 500):  # one shard, then sixteen
+        monkeypatch.setattr(search, "SHARD_WORDS", words)
+        hits = search.search(docs, asked, 3)
+        plan = hits._jdf.queryExecution().optimizedPlan()
+        while "MapInArrow" not in plan.nodeName():
+            plan = plan.children().head()
+        rows = plan.children().head().toString()
+        sent.append((rows.count("Generate"), rows.count("Union")))
+        found.append(sorted((r.query_id, r.rank, r.doc_id) for r in hits.collect()))
+    assert sent == [(0, 0), (0, 0)]  # no copies of a query, and no texts beside them
+    assert found[0] == found[1] and len(found[0]) == 30
+
+
 def test_classifier_learns_held_out_texts(spark, nothing):
     rng = random.Random(3)
     rows = []
