@@ -3,9 +3,10 @@
 import json
 
 import pandas as pd
-from flowlens.operators.flows import parse_lines, parse_messages
+from flowlens.operators.flows import parse_lines, parse_messages, to_flows
 from flowlens.plans import messages
 from plain_rules import classify
+from pyspark.sql import functions as F
 
 # A flow event made up for the test.
 VALID = {
@@ -111,3 +112,19 @@ def test_valid_plus_rejected_is_input(spark, small):
     assert report["messages"].input_rows == m.count()
     assert report["messages"].distinct_rows == m.select("message_id").distinct().count()
     assert report["lines"].input_rows == spark.read.parquet(f"{small}/flow_lines.parquet").count()
+
+
+def test_each_time_is_parsed_once(spark):
+    """A filter on valid events repeats no expression that reads a time."""
+    batch = spark.createDataFrame([("1", _payload().encode(), None)], "message_id string, data binary, publish_time timestamp")
+    flows = to_flows(parse_messages(batch).where(F.col("stage").isNull()))
+    plan = flows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9]{2}:[0-9]{2}:[0-9]{2}") == 2
+
+
+def test_end_of_an_object_and_of_a_time(spark):
+    # Payloads made up for the test: braces inside text, white space around, and a line feed after a time.
+    good = _payload()
+    cases = [good, f" {good}\n", _payload(dstIP="a}b"), good + "}", good + good, _payload(dstIP="}") + "{}", _payload(endTime=VALID["endTime"] + "\n")]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "n int, line string")
+    assert [r.stage for r in parse_lines(rows).orderBy("n").collect()] == [None, None, None, "json", "json", "json", "row"]
