@@ -128,3 +128,22 @@ def test_end_of_an_object_and_of_a_time(spark):
     cases = [good, f" {good}\n", _payload(dstIP="a}b"), good + "}", good + good, _payload(dstIP="}") + "{}", _payload(endTime=VALID["endTime"] + "\n")]
     rows = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "n int, line string")
     assert [r.stage for r in parse_lines(rows).orderBy("n").collect()] == [None, None, None, "json", "json", "json", "row"]
+
+
+def test_nearly_usual_payloads_match_plain_rules(spark):
+    # Payloads made up for the test: flat objects that differ from a usual event in one place.
+    good, swapped = _payload(), json.dumps(dict(reversed(VALID.items())), separators=(",", ":"))
+    number = '"txBytes":100'
+    cases = [
+        good, swapped, good.replace(number, '"srcPort":1'), good.replace(number, '"txBytes":-0'),
+        *(good.replace(number, f'"txBytes":{n}') for n in ("0100", "9" * 18, 2**63 - 1, 2**63, "+1", "1e2", "NaN")),
+        *(good.replace('"SYN"', text) for text in ('"a\\u0041"', '"a\tb"', '"a\x7f}"', '"\U0001f600"', "'SYN'", '"SYN",', "7")),
+        good.replace(":100", ": 100"), good + "\n", good + ",", good[:-1] + ",}", good.replace("dstIP", "dstip"),
+    ]
+    rows = [(str(i), c.encode(), None) for i, c in enumerate(cases)]
+    df = spark.createDataFrame(rows, "message_id string, data binary, publish_time timestamp")
+    got = {int(r.message_id): r for r in parse_messages(df).collect()}
+    for i, c in enumerate(cases):
+        assert got[i].stage == classify(c.encode())[0], (i, c)
+        if got[i].stage is None:
+            assert {k: got[i][k] for k in VALID} == json.loads(c), (i, c)

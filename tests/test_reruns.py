@@ -73,6 +73,20 @@ def test_a_replayed_batch_writes_nothing_twice(spark):
     assert spark.table(table).count() == 1 and spark.read.parquet(f"{base}/badletters").count() == 1
 
 
+def test_copies_of_a_message_are_parsed_once(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="copies-")
+    table = "raw_" + os.path.basename(base).replace("-", "_")
+    create_raw_log_table(spark, table, f"{base}/raw")
+    _send(spark, f"{base}/one", *[("a", NOON, True)] * 3, *[("b", NOON, False)] * 2)
+    parse, seen = jobs.parse_messages, []
+    monkeypatch.setattr(jobs, "parse_messages", lambda messages: seen.append(messages.count()) or parse(messages))
+    batch = spark.read.parquet(f"{base}/one")
+    jobs.land_batch(batch, 0, table, None, f"{base}/ledger")
+    jobs.land_batch(batch, 0, None, f"{base}/badletters", f"{base}/dead-ledger")
+    assert seen == [2, 2]
+    assert spark.table(table).count() == 1 and spark.read.parquet(f"{base}/badletters").count() == 1
+
+
 def test_a_replay_completes_a_half_written_batch(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="half-")
     table = "raw_" + os.path.basename(base).replace("-", "_")
